@@ -1,0 +1,44 @@
+"""Size-checked lookups of codes in small reference tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table sent whole to every executor. Airline and airport
+# lists hold hundreds of rows; anything past this bound is joined by shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
+
+    The check runs a ``limit(max_rows + 1)`` count, which stops reading once
+    the bound is passed, so it stays cheap even on a large table.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup(
+    df: DataFrame,
+    reference: DataFrame,
+    left_key: str,
+    right_key: str,
+    columns: Sequence[str],
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Attach ``columns`` of ``reference`` to ``df`` where ``left_key = right_key``.
+
+    Keys compare exactly (case and blanks matter) and a NULL key matches
+    nothing. A left lookup keeps unmatched rows with NULLs; a key with two
+    reference rows yields two rows. The reference side is broadcast only
+    after its row count is checked against ``max_broadcast_rows``.
+    """
+    ref = reference.select(F.col(right_key).alias("__lookup_key"), *columns)
+    ref = bounded_broadcast(ref, max_broadcast_rows)
+    joined = df.join(ref, df[left_key] == ref["__lookup_key"], how)
+    return joined.drop("__lookup_key")
