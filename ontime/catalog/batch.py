@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.plans import checks, reports, states
-from ontime.plans.prepare import clean_flights, collect_bounds, select_increment, with_flight_date
+from ontime.plans.prepare import clean_flights, collect_bounds, with_flight_date
+from ontime.plans.prepare import select_increment as select_rows
 from ontime.plans.prepare import date_bounds as bounds_of
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources.store import given_state
@@ -247,11 +248,11 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return bounds_of(read_flights(spark, folder))
 
 
-def select_increment_job(spark: SparkSession, folder: str) -> DataFrame:
+def select_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Flights after the stored mark and before the cutoff, with usable codes."""
     flights = read_flights(spark, folder)
     bounds = collect_bounds(flights)
-    return select_increment(flights, _stored_mark(spark, folder), bounds.cutoff)
+    return select_rows(flights, _stored_mark(spark, folder), bounds.cutoff)
 
 
 def deduplicate_flights(spark: SparkSession, folder: str) -> DataFrame:
