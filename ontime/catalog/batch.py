@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontime.operators.joins import lookup
 from ontime.plans import checks, reports, states
 from ontime.plans.prepare import clean_flights, collect_bounds, with_flight_date
 from ontime.plans.prepare import select_increment as select_rows
@@ -19,6 +20,14 @@ from ontime.sources.store import given_state
 from ontime.sources.tables import mark_of, read_airlines, read_airports, read_flights, read_table
 
 
+def _airport_names(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.airport_names(read_airports(spark, folder))
+
+
+def _airline_names(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.airline_names(read_airlines(spark, folder))
+
+
 def _first_run_clean(spark: SparkSession, folder: str) -> DataFrame:
     flights = read_flights(spark, folder)
     bounds = collect_bounds(flights)
@@ -82,24 +91,24 @@ def delay_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Ten busiest airports by flown flights, with names."""
-    return reports.busiest_airports(airport_traffic(spark, folder), read_airports(spark, folder), 10, "desc")
+    return reports.busiest_airports(airport_traffic(spark, folder), _airport_names(spark, folder), 10, "desc")
 
 
 def bottom_airports(spark: SparkSession, folder: str) -> DataFrame:
     """Ten least busy airports by flown flights, with names."""
-    return reports.busiest_airports(airport_traffic(spark, folder), read_airports(spark, folder), 10, "asc")
+    return reports.busiest_airports(airport_traffic(spark, folder), _airport_names(spark, folder), 10, "asc")
 
 
 def top_airlines(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most punctual carriers, with names."""
     state = airline_on_time_counts(spark, folder)
-    return reports.punctual_airlines(state, read_airlines(spark, folder), 10, "desc")
+    return reports.punctual_airlines(state, _airline_names(spark, folder), 10, "desc")
 
 
 def bottom_airlines(spark: SparkSession, folder: str) -> DataFrame:
     """Ten least punctual carriers, with names."""
     state = airline_on_time_counts(spark, folder)
-    return reports.punctual_airlines(state, read_airlines(spark, folder), 10, "asc")
+    return reports.punctual_airlines(state, _airline_names(spark, folder), 10, "asc")
 
 
 def top_destinations_per_origin(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,21 +150,17 @@ def top_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Airport traffic with airport name and city; unknown codes kept."""
-    from ontime.operators.lookup import lookup
-
-    ref = reports.distinct_rows(read_airports(spark, folder))
-    named = lookup(airport_traffic(spark, folder), ref, "origin_airport", "iata_code", ["airport", "city"])
+    names = _airport_names(spark, folder)
+    named = lookup(airport_traffic(spark, folder), names, "origin_airport", "iata_code", ["airport", "city"], checked=True)
     return named.select("origin_airport", "airport", "city", "count")
 
 
 def airline_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Airline punctuality counts with carrier names; unknown codes kept."""
-    from ontime.operators.lookup import lookup
-
-    ref = reports.distinct_rows(read_airlines(spark, folder))
+    names = _airline_names(spark, folder)
     state = airline_on_time_counts(spark, folder).withColumnRenamed("airline", "code")
-    named = lookup(state, ref, "code", "iata_code", ["airline"])
-    return named.select("code", "airline", "count")
+    named = lookup(state, names, "code", "iata_code", ["airline_name"], checked=True)
+    return named.select("code", F.col("airline_name").alias("airline"), "count")
 
 
 def punctuality_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,12 +212,12 @@ def merge_delay_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def cumulative_top_airports(spark: SparkSession, folder: str) -> DataFrame:
     state = merge_airport_state(spark, folder)
-    return reports.busiest_airports(state, read_airports(spark, folder), 10, "desc")
+    return reports.busiest_airports(state, _airport_names(spark, folder), 10, "desc")
 
 
 def cumulative_top_airlines(spark: SparkSession, folder: str) -> DataFrame:
     state = merge_airline_state(spark, folder)
-    return reports.punctual_airlines(state, read_airlines(spark, folder), 10, "desc")
+    return reports.punctual_airlines(state, _airline_names(spark, folder), 10, "desc")
 
 
 def cumulative_destinations_per_origin(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ with ``DataFrame.transform`` and stays inside Catalyst: no Python UDFs.
 """
 
 from ontime.operators.aggregates import count_across, positive_totals, stack_columns
-from ontime.operators.lookup import bounded_broadcast, lookup
+from ontime.operators.joins import bounded_broadcast, lookup, reference_table
 from ontime.operators.merge import merge_counts, merge_totals
 from ontime.operators.ranking import (
     descending,
@@ -24,6 +24,7 @@ __all__ = [
     "merge_totals",
     "positive_totals",
     "rank_within",
+    "reference_table",
     "sort_by",
     "stack_columns",
     "top_n",

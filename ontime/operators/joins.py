@@ -22,6 +22,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def reference_table(
+    df: DataFrame, key: str, columns: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Prepare a lookup side once: whole-row repeats removed, then ``key`` and ``columns``.
+
+    Rows are deduplicated before the projection, so two rows that differ
+    only in a dropped column both stay. The result is broadcast when its
+    size check passes; pass it to :func:`lookup` with ``checked=True``.
+    """
+    return bounded_broadcast(df.distinct().select(key, *columns), max_rows)
+
+
 def lookup(
     df: DataFrame,
     reference: DataFrame,
@@ -29,16 +41,19 @@ def lookup(
     right_key: str,
     columns: Sequence[str],
     how: str = "left",
+    checked: bool = False,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach ``columns`` of ``reference`` to ``df`` where ``left_key = right_key``.
 
     Keys compare exactly (case and blanks matter) and a NULL key matches
     nothing. A left lookup keeps unmatched rows with NULLs; a key with two
-    reference rows yields two rows. The reference side is broadcast only
-    after its row count is checked against ``max_broadcast_rows``.
+    reference rows yields two rows. Unless ``checked`` says the reference
+    was prepared by :func:`reference_table`, it is broadcast only after its
+    row count is checked against ``max_broadcast_rows``.
     """
+    if not checked:
+        reference = bounded_broadcast(reference, max_broadcast_rows)
     ref = reference.select(F.col(right_key).alias("__lookup_key"), *columns)
-    ref = bounded_broadcast(ref, max_broadcast_rows)
     joined = df.join(ref, df[left_key] == ref["__lookup_key"], how)
     return joined.drop("__lookup_key")

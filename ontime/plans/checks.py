@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ontime.functions.dates import flight_date
 from ontime.functions.predicates import usable_code
 from ontime.operators.aggregates import stack_columns
-from ontime.operators.lookup import bounded_broadcast
+from ontime.operators.joins import bounded_broadcast
 from ontime.plans.prepare import DATE, with_flight_date
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 

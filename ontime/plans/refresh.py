@@ -79,11 +79,14 @@ class RefreshResult:
 def build_reports(
     state: Callable[[str], DataFrame], airlines: DataFrame, airports: DataFrame, n: int, order: str
 ) -> dict[str, DataFrame]:
-    """The seven reports, by published name, from a state accessor."""
+    """The seven reports, by published name, from a state accessor.
+
+    Each reference list is deduplicated and size-checked once here.
+    """
     totals = state("flights_count")
     return {
-        "top_airports": reports.busiest_airports(state("top_airports"), airports, n, order),
-        "top_airlines": reports.punctual_airlines(state("top_airlines"), airlines, n, order),
+        "top_airports": reports.busiest_airports(state("top_airports"), reports.airport_names(airports), n, order),
+        "top_airlines": reports.punctual_airlines(state("top_airlines"), reports.airline_names(airlines), n, order),
         "top_destination_airport": reports.destinations_per_origin(state("top_destination_airport"), n, order),
         "topAirCarry": reports.carriers_per_origin(state("topAirCarry"), n, order),
         "top_DayOfWeek": reports.weekday_ranking(state("top_DayOfWeek"), order),
@@ -109,48 +112,39 @@ def _run_all(jobs: dict[str, Callable[[], None]], parallelism: int) -> None:
             f.result()
 
 
-def refresh(
+def publish(
     spark: SparkSession,
-    flights: DataFrame,
+    store: SnapshotStore,
+    current: Snapshot | None,
+    summary: DataFrame,
+    left_bound_date: dt.date | None,
+    mark: dt.date | None,
     airlines: DataFrame,
     airports: DataFrame,
-    store: str | SnapshotStore,
     n: int = 10,
     order: str = "desc",
-    mark_rule: str = "gapless",
     run_date: dt.date | None = None,
     before_commit: Callable[[str], None] | None = None,
     parallelism: int = 4,
+    extras: dict[str, DataFrame] | None = None,
 ) -> RefreshResult:
-    """Fold one flight delivery into the store and publish a new snapshot.
+    """Stage and commit a snapshot: ``current`` states plus an increment summary.
 
-    ``mark_rule`` is ``"gapless"`` (default) or ``"legacy"``; see
-    :func:`next_mark`. ``before_commit`` is called with the staged version
-    folder once every report and state is written and before the mark is;
-    raising from it aborts the run and discards the staged version.
-    Returns what was committed. A delivery with no valid date publishes
-    nothing and keeps the current snapshot.
+    Writes the summary, the six merged states, the seven reports and any
+    ``extras`` (Parquet) into a new version, then the mark, which commits
+    it, then the run-log row. On any failure before the mark the staged
+    version is removed and the error re-raised.
     """
-    descending(order)
-    next_mark(Bounds(None, None), None, mark_rule)
-    store = store if isinstance(store, SnapshotStore) else SnapshotStore(spark, store)
-    current: Snapshot | None = store.latest()
-    mark = current.mark if current is not None else None
-
-    bounds = collect_bounds(flights)
-    if bounds.cutoff is None:
-        return RefreshResult(None, None, None, None, 0, 0)
-
     version, path = store.stage()
     try:
         summary_path = f"{path}/{SUMMARY_DIR}"
-        states.increment_summary(clean_flights(flights, mark, bounds.cutoff)).write.parquet(summary_path)
-        summary = spark.read.parquet(summary_path)
+        summary.write.parquet(summary_path)
+        written = spark.read.parquet(summary_path)
 
         def write_state(name: str) -> Callable[[], None]:
             spec = states.STATES[name]
             old = current.state(name) if current is not None else None
-            return lambda: spec.merge(old, summary).write.parquet(f"{path}/{STATE_DIR}/{name}")
+            return lambda: spec.merge(old, written).write.parquet(f"{path}/{STATE_DIR}/{name}")
 
         _run_all({name: write_state(name) for name in states.STATES}, parallelism)
 
@@ -164,18 +158,70 @@ def refresh(
             one = df.coalesce(1) if name in SORTED_REPORTS else df.repartition(1)
             return lambda: write_csv(one, f"{path}/{REPORT_DIR}/{name}")
 
-        _run_all({name: write_report(name, df) for name, df in built.items()}, parallelism)
+        jobs = {name: write_report(name, df) for name, df in built.items()}
+        for name, df in (extras or {}).items():
+            jobs[name] = (lambda d, nm: lambda: d.write.parquet(f"{path}/{nm}"))(df, name)
+        _run_all(jobs, parallelism)
 
-        totals = summary.agg(
+        totals = written.agg(
             F.coalesce(F.sum("clean_flights"), F.lit(0)).alias("clean"),
             F.coalesce(F.sum("flown_flights"), F.lit(0)).alias("flown"),
         ).first()
         if before_commit is not None:
             before_commit(path)
-        new_mark = next_mark(bounds, mark, mark_rule)
-        store.write_mark(path, bounds.min_date, new_mark)
+        store.write_mark(path, left_bound_date, mark)
     except BaseException:
         store.discard(path)
         raise
-    store.append_run_log(bounds.min_date, new_mark, run_date)
-    return RefreshResult(version, path, bounds.min_date, new_mark, int(totals["clean"]), int(totals["flown"]))
+    store.append_run_log(left_bound_date, mark, run_date)
+    return RefreshResult(version, path, left_bound_date, mark, int(totals["clean"]), int(totals["flown"]))
+
+
+def refresh(
+    spark: SparkSession,
+    flights: DataFrame,
+    airlines: DataFrame,
+    airports: DataFrame,
+    store: str | SnapshotStore,
+    n: int = 10,
+    order: str = "desc",
+    mark_rule: str = "gapless",
+    run_date: dt.date | None = None,
+    before_commit: Callable[[str], None] | None = None,
+    parallelism: int = 4,
+) -> RefreshResult:
+    """Fold one flight delivery into the store and publish a new snapshot.
+
+    ``mark_rule`` is ``"gapless"`` (default) or ``"legacy"``; see
+    :func:`next_mark`. ``before_commit`` is called with the staged version
+    folder once every report and state is written and before the mark is;
+    raising from it aborts the run and discards the staged version.
+    Returns what was committed. A delivery with no valid date publishes
+    nothing and keeps the current snapshot.
+    """
+    descending(order)
+    next_mark(Bounds(None, None), None, mark_rule)
+    store = store if isinstance(store, SnapshotStore) else SnapshotStore(spark, store)
+    current: Snapshot | None = store.latest()
+    mark = current.mark if current is not None else None
+
+    bounds = collect_bounds(flights)
+    if bounds.cutoff is None:
+        return RefreshResult(None, None, None, None, 0, 0)
+
+    summary = states.increment_summary(clean_flights(flights, mark, bounds.cutoff))
+    return publish(
+        spark,
+        store,
+        current,
+        summary,
+        bounds.min_date,
+        next_mark(bounds, mark, mark_rule),
+        airlines,
+        airports,
+        n,
+        order,
+        run_date,
+        before_commit,
+        parallelism,
+    )

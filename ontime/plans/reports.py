@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ontime.functions.predicates import arrived_on_time, as_flag, departed_on_time, flown, fully_on_time
 from ontime.functions.shares import percent, positive_part
-from ontime.operators.lookup import lookup
+from ontime.operators.joins import lookup, reference_table
 from ontime.operators.ranking import rank_within, sort_by, top_n, top_n_per_group
 from ontime.schemas import DELAY_CAUSES, DELAY_COUNT_COLUMNS
 
@@ -24,32 +24,42 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def airport_names(airports: DataFrame) -> DataFrame:
+    """The airport list prepared for lookups: distinct rows, ``iata_code, airport, city``."""
+    return reference_table(airports, "iata_code", ["airport", "city"])
+
+
+def airline_names(airlines: DataFrame) -> DataFrame:
+    """The carrier list prepared for lookups: distinct rows, ``iata_code, airline_name``."""
+    return reference_table(airlines.withColumnRenamed("airline", "airline_name"), "iata_code", ["airline_name"])
+
+
 def busiest_airports(
-    airport_state: DataFrame, airports: DataFrame, n: int = 10, order: str = "desc"
+    airport_state: DataFrame, names: DataFrame, n: int = 10, order: str = "desc"
 ) -> DataFrame:
     """Top (or bottom) ``n`` airports by flown flights touching them: ``airport, count``.
 
-    Codes are looked up in the airport list with repeats removed. An unknown
-    code keeps its own row with a NULL name, and a code with two airport rows
-    gives two rows, both before the cut. Ties at the cut go to the smaller
-    code, then the smaller name.
+    ``names`` comes from :func:`airport_names`. An unknown code keeps its own
+    row with a NULL name, and a code with two airport rows gives two rows,
+    both before the cut. Ties at the cut go to the smaller code, then the
+    smaller name.
     """
-    named = lookup(airport_state, distinct_rows(airports), "origin_airport", "iata_code", ["airport"])
+    named = lookup(airport_state, names, "origin_airport", "iata_code", ["airport"], checked=True)
     ranked = top_n(named, "count", n, order, tiebreak=["origin_airport", "airport"])
     return ranked.select("airport", "count")
 
 
 def punctual_airlines(
-    airline_state: DataFrame, airlines: DataFrame, n: int = 10, order: str = "desc"
+    airline_state: DataFrame, names: DataFrame, n: int = 10, order: str = "desc"
 ) -> DataFrame:
     """Top (or bottom) ``n`` carriers by fully on-time flights: ``airline`` (name), ``count``.
 
-    Unknown and NULL codes get a NULL name; a code with two names gives two
-    rows with the same count. Names are returned as stored.
+    ``names`` comes from :func:`airline_names`. Unknown and NULL codes get a
+    NULL name; a code with two names gives two rows with the same count.
+    Names are returned as stored.
     """
-    ref = distinct_rows(airlines).select("iata_code", F.col("airline").alias("airline_name"))
     named = lookup(
-        airline_state.withColumnRenamed("airline", "code"), ref, "code", "iata_code", ["airline_name"]
+        airline_state.withColumnRenamed("airline", "code"), names, "code", "iata_code", ["airline_name"], checked=True
     )
     ranked = top_n(named, "count", n, order, tiebreak=["code", "airline_name"])
     return ranked.select(F.col("airline_name").alias("airline"), "count")
