@@ -46,7 +46,9 @@ def usable_code(code: str | Column) -> Column:
     Lower-case, blank-padded and unknown letter codes stay usable.
     """
     c = F.col(code) if isinstance(code, str) else code
-    return F.coalesce(c.isNotNull() & ~numeric_code(c), F.lit(False))
+    # Never NULL: a NULL code fails the first test. Kept free of coalesce so
+    # the not-null test reaches the Parquet scan as a pushed filter.
+    return c.isNotNull() & ~numeric_code(c)
 
 
 def as_flag(predicate: Column) -> Column:

@@ -50,12 +50,31 @@ def collect_bounds(flights: DataFrame) -> Bounds:
     return Bounds(row["min_date"], row["cutoff"])
 
 
+def _month_at_most(day: dt.date):
+    y, m = F.col("year"), F.col("month")
+    return (y < F.lit(day.year)) | ((y == F.lit(day.year)) & (m <= F.lit(day.month)))
+
+
+def _month_at_least(day: dt.date):
+    y, m = F.col("year"), F.col("month")
+    return (y > F.lit(day.year)) | ((y == F.lit(day.year)) & (m >= F.lit(day.month)))
+
+
 def in_window(mark: dt.date | None, cutoff: dt.date | None):
-    """``mark < full_date < cutoff``, strict at both ends; no lower end without a mark."""
+    """``mark < full_date < cutoff``, strict at both ends; no lower end without a mark.
+
+    The same window is also stated on the raw ``year`` and ``month`` columns.
+    Those bounds are implied by the date test, so they change no result, but
+    unlike the derived date they reach the Parquet scan: row groups (and the
+    folders of a delivery partitioned by year and month) outside the window
+    are skipped.
+    """
     d = F.col(DATE)
-    cond = d < F.lit(cutoff) if cutoff is not None else F.lit(False)
+    if cutoff is None:
+        return F.lit(False)
+    cond = _month_at_most(cutoff) & (d < F.lit(cutoff))
     if mark is not None:
-        cond = cond & (d > F.lit(mark))
+        cond = cond & _month_at_least(mark) & (d > F.lit(mark))
     return cond
 
 
