@@ -35,7 +35,7 @@ def _first_run_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return states.increment_summary(_first_run_clean(spark, folder))
+    return states.flight_measures(_first_run_clean(spark, folder))
 
 
 def _stored_mark(spark: SparkSession, folder: str):
@@ -49,7 +49,7 @@ def _increment_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    summary = states.increment_summary(_increment_clean(spark, folder))
+    summary = states.flight_measures(_increment_clean(spark, folder))
     return states.STATES[name].merge(given_state(spark, folder, name), summary)
 
 

@@ -96,7 +96,8 @@ def clean_flights(flights: DataFrame, mark: dt.date | None, cutoff: dt.date | No
 
     Two rows are the same when all 31 columns are equal, NULL equal to NULL.
     The distinct is a hash aggregate whose partial step runs before the
-    shuffle, so many copies of one row collapse on their own executor.
+    shuffle, so many copies of one row collapse on their own executor. The
+    date is derived again after it rather than shuffled as an extra key.
     """
     selected = select_increment(flights, mark, cutoff)
-    return selected.select(*FLIGHT_COLUMN_NAMES, DATE).distinct()
+    return selected.select(*FLIGHT_COLUMN_NAMES).distinct().withColumn(DATE, flight_date())

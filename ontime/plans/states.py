@@ -3,11 +3,18 @@
 Every state is a count (or a sum) over clean flights, so the state after
 many deliveries equals the state of their union, and merging is a keyed sum.
 
-All six are derived from one compact *increment summary*: the clean flights
-aggregated per (origin, destination, airline, weekday) with every measure
-the states need. Its size is bounded by the number of distinct routes,
-carriers and weekdays, not by the number of flights, so the clean flights
-are scanned and shuffled once and the six states are cheap re-aggregations.
+The states are sums of per-flight *measures* grouped by some of four keys
+(origin, destination, airline, weekday). :func:`flight_measures` gives one
+measure row per clean flight; :func:`increment_summary` sums those rows per
+(origin, destination, airline, weekday). Both have the same columns, so each
+state can be derived from either:
+
+* a single state or report sums the measure rows directly, with the partial
+  aggregation on the map side and one small shuffle;
+* the refresh, which needs all six, writes the summary once and derives the
+  six from it. Its size is bounded by the number of distinct routes,
+  carriers and weekdays rather than by the number of flights, so on a large
+  history it is orders of magnitude smaller than the flights it summarises.
 """
 
 from __future__ import annotations
@@ -41,85 +48,95 @@ SUMMARY_MEASURES = [
 ]
 
 
-def _count_if(predicate) -> F.Column:
-    return F.sum(F.when(as_flag(predicate), F.lit(1)).otherwise(F.lit(0))).cast("long")
+def _indicator(predicate) -> F.Column:
+    return F.when(as_flag(predicate), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def increment_summary(clean: DataFrame) -> DataFrame:
-    """Aggregate clean flights per (origin, destination, airline, weekday).
+def flight_measures(clean: DataFrame) -> DataFrame:
+    """One measure row per clean flight: the four keys and every measure.
 
-    Measures: clean and flown flight counts, the three on-time counts, and
-    the eleven delay totals (positive minutes and positive counts, cancelled
-    flights included). The aggregation is two-phase, so hub airports and
-    dominant carriers are pre-summed on each executor before the shuffle.
+    Measures: 1 (a clean flight), flown, fully on time, departed on time,
+    arrived on time (each 0 or 1), the positive arrival delay, the positive
+    minutes of each cause and a 0/1 flag per cause. Cancelled flights keep
+    their delay measures.
     """
-    aggs = [
-        F.count(F.lit(1)).alias("clean_flights"),
-        _count_if(flown()).alias("flown_flights"),
-        _count_if(fully_on_time()).alias("fully_on_time"),
-        _count_if(departed_on_time()).alias("departed_on_time"),
-        _count_if(arrived_on_time()).alias("arrived_on_time"),
-        F.sum(positive_part("arrival_delay")).cast("long").alias("total_delay"),
+    measures = [
+        F.lit(1).cast("long").alias("clean_flights"),
+        _indicator(flown()).alias("flown_flights"),
+        _indicator(fully_on_time()).alias("fully_on_time"),
+        _indicator(departed_on_time()).alias("departed_on_time"),
+        _indicator(arrived_on_time()).alias("arrived_on_time"),
+        positive_part("arrival_delay").cast("long").alias("total_delay"),
     ]
-    aggs += [F.sum(positive_part(c)).cast("long").alias(c) for c in DELAY_CAUSES]
-    aggs += [F.sum(positive_flag(c)).cast("long").alias(f"{c}_cnt") for c in DELAY_CAUSES]
-    return clean.groupBy(*SUMMARY_KEYS).agg(*aggs)
+    measures += [positive_part(c).cast("long").alias(c) for c in DELAY_CAUSES]
+    measures += [positive_flag(c).cast("long").alias(f"{c}_cnt") for c in DELAY_CAUSES]
+    return clean.select(*SUMMARY_KEYS, *measures)
+
+
+def increment_summary(clean: DataFrame) -> DataFrame:
+    """Sum the measures of clean flights per (origin, destination, airline, weekday).
+
+    The aggregation is two-phase, so hub airports and dominant carriers are
+    pre-summed on each executor before the shuffle.
+    """
+    rows = flight_measures(clean)
+    return rows.groupBy(*SUMMARY_KEYS).agg(*[F.sum(m).cast("long").alias(m) for m in SUMMARY_MEASURES])
 
 
-def _keyed(summary: DataFrame, keys: list[str], measure: str) -> DataFrame:
-    counts = summary.groupBy(*keys).agg(F.sum(measure).cast("long").alias("count"))
-    return counts.where(F.col("count") > 0)
+def _keyed(measures: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    counts = measures.where(F.col(measure) > 0).groupBy(*keys).agg(F.sum(measure).cast("long").alias("count"))
+    return counts
 
 
-def airport_traffic(summary: DataFrame) -> DataFrame:
+def airport_traffic(measures: DataFrame) -> DataFrame:
     """Flown flights per airport code, once per endpoint: ``origin_airport, count``.
 
     A flight from A to A adds 2 to A. The counts sum to twice the flown flights.
     """
-    counts = count_across(
-        summary, ["origin_airport", "destination_airport"], "origin_airport", weight="flown_flights"
+    flown_rows = measures.where(F.col("flown_flights") > 0)
+    return count_across(
+        flown_rows, ["origin_airport", "destination_airport"], "origin_airport", weight="flown_flights"
     )
-    return counts.where(F.col("count") > 0)
 
 
-def airline_on_time(summary: DataFrame) -> DataFrame:
+def airline_on_time(measures: DataFrame) -> DataFrame:
     """Flown flights on time at departure and arrival per carrier code (NULL a group)."""
-    return _keyed(summary, ["airline"], "fully_on_time")
+    return _keyed(measures, ["airline"], "fully_on_time")
 
 
-def route_on_time(summary: DataFrame) -> DataFrame:
+def route_on_time(measures: DataFrame) -> DataFrame:
     """Flown flights that left on time per (origin, destination)."""
-    return _keyed(summary, ["origin_airport", "destination_airport"], "departed_on_time")
+    return _keyed(measures, ["origin_airport", "destination_airport"], "departed_on_time")
 
 
-def carrier_on_time(summary: DataFrame) -> DataFrame:
+def carrier_on_time(measures: DataFrame) -> DataFrame:
     """Flown flights that left on time per (origin, carrier), NULL carrier a group."""
-    return _keyed(summary, ["origin_airport", "airline"], "departed_on_time")
+    return _keyed(measures, ["origin_airport", "airline"], "departed_on_time")
 
 
-def weekday_on_time(summary: DataFrame) -> DataFrame:
+def weekday_on_time(measures: DataFrame) -> DataFrame:
     """Flown flights that arrived on time per supplied weekday (NULL a group)."""
-    return _keyed(summary, ["day_of_week"], "arrived_on_time")
+    return _keyed(measures, ["day_of_week"], "arrived_on_time")
 
 
-def delay_totals(summary: DataFrame) -> DataFrame:
+def delay_totals(measures: DataFrame) -> DataFrame:
     """One row of the eleven delay totals; all NULL when there is no clean flight."""
-    return summary.agg(*[F.sum(c).cast("long").alias(c) for c in DELAY_TOTAL_COLUMNS])
+    return measures.agg(*[F.sum(c).cast("long").alias(c) for c in DELAY_TOTAL_COLUMNS])
 
 
 @dataclass(frozen=True)
 class StateSpec:
-    """One state table: its stored name, key columns and how a summary feeds it."""
+    """One state table: its stored name, key columns and how measure rows feed it."""
 
     name: str
     keys: tuple[str, ...]
     derive: object
 
-    def new_counts(self, summary: DataFrame) -> DataFrame:
-        return self.derive(summary)
+    def new_counts(self, measures: DataFrame) -> DataFrame:
+        return self.derive(measures)
 
-    def merge(self, old: DataFrame | None, summary: DataFrame) -> DataFrame:
-        new = self.derive(summary)
+    def merge(self, old: DataFrame | None, measures: DataFrame) -> DataFrame:
+        new = self.derive(measures)
         if not self.keys:
             return merge_totals(old, new, DELAY_TOTAL_COLUMNS)
         return merge_counts(old, new, list(self.keys))
