@@ -14,7 +14,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL statement of the job ``name`` (``<name>.sql`` beside this module)."""
     return (SQL_DIR / f"{name}.sql").read_text()
 

@@ -314,9 +314,9 @@ def delivery_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advance_mark(spark: SparkSession, folder: str) -> DataFrame:
-    """The mark a refresh of the delivery stores, under the reference and gapless rules.
+    """The mark a refresh of the delivery stores, under the legacy and gapless rules.
 
-    The reference rule stores the cutoff even when it is earlier than the
+    The legacy rule stores the cutoff even when it is earlier than the
     stored mark; the gapless rule stores the last day processed and never
     moves backwards.
     """

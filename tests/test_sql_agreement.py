@@ -2,7 +2,7 @@
 
 import pytest
 
-from ontime.catalog import batch, publishing, reference_sql, sql_names
+from ontime.catalog import batch, publishing, job_sql, sql_names
 from ontime.testing import duckdb_rows, multiset_diff
 from tests.conftest import data_dir
 
@@ -29,7 +29,7 @@ def test_job_matches_sql(spark, name, scale):
     job = getattr(batch, name, None) or getattr(publishing, name)
     df = job(spark, folder)
     got = [tuple(r) for r in df.collect()]
-    names, expected = duckdb_rows(folder, reference_sql(name))
+    names, expected = duckdb_rows(folder, job_sql(name))
     assert df.columns == names
     only_spark, only_sql = multiset_diff(got, expected)
     assert not only_spark and not only_sql, (list(only_spark.items())[:3], list(only_sql.items())[:3])
@@ -40,5 +40,5 @@ def test_sorted_reports_keep_sql_order(spark, name):
     folder = data_dir("odd")
     job = getattr(batch, name)
     got = [tuple(r) for r in job(spark, folder).collect()]
-    _, expected = duckdb_rows(folder, reference_sql(name))
+    _, expected = duckdb_rows(folder, job_sql(name))
     assert got == expected
