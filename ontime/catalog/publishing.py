@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from ontime.catalog import batch
 from ontime.plans.refresh import refresh
 from ontime.sources.csv import read_csv, write_csv
-from ontime.sources.store import MARK_DIR, REPORT_DIR, REPORT_SCHEMAS, STATE_DIR, STATE_KEYS, SnapshotStore, import_state
+from ontime.sources.store import (
+    MARK_DIR,
+    REPORT_DIR,
+    REPORT_SCHEMAS,
+    STATE_DIR,
+    STATE_KEYS,
+    SnapshotStore,
+    StoredTables,
+)
 from ontime.sources.tables import read_airlines, read_airports, read_flights, read_table
 from ontime.sources.workspace import fresh_folder
 
 
-def _run(spark: SparkSession, folder: str, store: SnapshotStore, delivery: str, rule: str):
+def _run(spark: SparkSession, folder: str, store: SnapshotStore, delivery: str, rule: str, previous=None):
     return refresh(
         spark,
         read_flights(spark, folder, delivery),
@@ -27,13 +35,15 @@ def _run(spark: SparkSession, folder: str, store: SnapshotStore, delivery: str,
         n=10,
         order="desc",
         mark_rule=rule,
+        previous=previous,
     )
 
 
-def _seeded_store(spark: SparkSession, folder: str, label: str) -> SnapshotStore:
+def _from_stored_tables(spark: SparkSession, folder: str, label: str, rule: str):
+    """Refresh ``flights`` on top of the folder's stored mark and states into a new store."""
     store = SnapshotStore(spark, fresh_folder(spark, label))
-    import_state(spark, folder, store)
-    return store
+    result = _run(spark, folder, store, "flights", rule, previous=StoredTables(spark, folder))
+    return store, result
 
 
 def first_run_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,14 +54,12 @@ def first_run_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored mark and states with ``flights``, storing the cutoff as mark."""
-    store = _seeded_store(spark, folder, "incremental")
-    return _run(spark, folder, store, "flights", "legacy").to_frame(spark)
+    return _from_stored_tables(spark, folder, "incremental", "legacy")[1].to_frame(spark)
 
 
 def incremental_refresh_gapless(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`incremental_refresh`, storing the last day processed as mark."""
-    store = _seeded_store(spark, folder, "incremental-gapless")
-    return _run(spark, folder, store, "flights", "gapless").to_frame(spark)
+    return _from_stored_tables(spark, folder, "incremental-gapless", "gapless")[1].to_frame(spark)
 
 
 def _two_deliveries(spark: SparkSession, folder: str, rule: str) -> DataFrame:
@@ -83,8 +91,7 @@ def refresh_rerun_same_input(spark: SparkSession, folder: str) -> DataFrame:
     The second run's window (old cutoff < date < same cutoff) is empty, so
     it commits a snapshot with unchanged states and mark.
     """
-    store = _seeded_store(spark, folder, "rerun")
-    _run(spark, folder, store, "flights", "legacy")
+    store, _ = _from_stored_tables(spark, folder, "rerun", "legacy")
     _run(spark, folder, store, "flights", "legacy")
     return store.latest().state("top_airports")
 

@@ -30,7 +30,7 @@ from ontime.operators.ranking import descending
 from ontime.plans import reports, states
 from ontime.plans.prepare import Bounds, clean_flights, collect_bounds
 from ontime.sources.csv import write_csv
-from ontime.sources.store import REPORT_DIR, STATE_DIR, Snapshot, SnapshotStore
+from ontime.sources.store import REPORT_DIR, STATE_DIR, Snapshot, SnapshotStore, StoredTables
 
 MARK_RULES = ("legacy", "gapless")
 
@@ -115,7 +115,7 @@ def _run_all(jobs: dict[str, Callable[[], None]], parallelism: int) -> None:
 def publish(
     spark: SparkSession,
     store: SnapshotStore,
-    current: Snapshot | None,
+    current: Snapshot | StoredTables | None,
     summary: DataFrame,
     left_bound_date: dt.date | None,
     mark: dt.date | None,
@@ -189,6 +189,7 @@ def refresh(
     run_date: dt.date | None = None,
     before_commit: Callable[[str], None] | None = None,
     parallelism: int = 4,
+    previous: Snapshot | StoredTables | None = None,
 ) -> RefreshResult:
     """Fold one flight delivery into the store and publish a new snapshot.
 
@@ -196,13 +197,15 @@ def refresh(
     :func:`next_mark`. ``before_commit`` is called with the staged version
     folder once every report and state is written and before the mark is;
     raising from it aborts the run and discards the staged version.
+    ``previous`` gives the mark and states to start from when they are not
+    the store's newest snapshot (for example tables kept by another system).
     Returns what was committed. A delivery with no valid date publishes
     nothing and keeps the current snapshot.
     """
     descending(order)
     next_mark(Bounds(None, None), None, mark_rule)
     store = store if isinstance(store, SnapshotStore) else SnapshotStore(spark, store)
-    current: Snapshot | None = store.latest()
+    current = previous if previous is not None else store.latest()
     mark = current.mark if current is not None else None
 
     bounds = collect_bounds(flights)

@@ -83,6 +83,28 @@ def given_state(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform_state(read_table(spark, folder, GIVEN_STATE_TABLES[name]), name)
 
 
+class StoredTables:
+    """Mark and states kept as ``collecting_date`` and ``agg_*`` tables in a folder.
+
+    Serves as the previous state of a refresh without copying the tables
+    into a snapshot store first.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        marks = read_table(spark, folder, "collecting_date")
+        row = marks.agg(F.min("left_bound_date").alias("l"), F.max("right_bound_date").alias("r")).first()
+        self.left_bound_date = row["l"]
+        self.mark = row["r"]
+        self._states: dict[str, DataFrame] = {}
+
+    def state(self, name: str) -> DataFrame:
+        if name not in self._states:
+            self._states[name] = given_state(self.spark, self.folder, name)
+        return self._states[name]
+
+
 @dataclass
 class Snapshot:
     """A committed version: its folder, mark and lazily read tables."""
@@ -212,6 +234,7 @@ __all__ = [
     "STATE_KEYS",
     "Snapshot",
     "SnapshotStore",
+    "StoredTables",
     "conform_state",
     "given_state",
     "import_state",
