@@ -59,3 +59,16 @@ def read_flights_csv(spark: SparkSession, path: str, sep: str = ",", header: boo
     from ontime.schemas import FLIGHTS_SCHEMA
 
     return read_csv(spark, path, FLIGHTS_SCHEMA, sep=sep, header=header)
+
+
+def read_sources(spark: SparkSession, directory: str, sep: str = ",") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three inputs of a delivery directory: ``flights.csv``, ``airlines.csv`` and
+    ``airports.csv`` (files or folders of part files), each with its fixed schema."""
+    from ontime.schemas import AIRLINES_SCHEMA, AIRPORTS_SCHEMA
+
+    root = directory.rstrip("/")
+    return (
+        read_flights_csv(spark, f"{root}/flights.csv", sep=sep),
+        read_csv(spark, f"{root}/airlines.csv", AIRLINES_SCHEMA, sep=sep),
+        read_csv(spark, f"{root}/airports.csv", AIRPORTS_SCHEMA, sep=sep),
+    )

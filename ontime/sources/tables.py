@@ -19,9 +19,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _conform(df: DataFrame, fields) -> DataFrame:
-    """Select the declared columns in order, cast to the declared types."""
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in fields])
+def bind_by_position(df: DataFrame, fields) -> DataFrame:
+    """Bind a table's columns to declared ``(name, type)`` fields by position.
+
+    Column names of the input are ignored: its i-th column becomes the i-th
+    field, cast to the field's type. Missing trailing columns become NULL and
+    extra columns are dropped, as a typed CSV scan does.
+    """
+    cols = []
+    for i, (name, dtype) in enumerate(fields):
+        if i < len(df.columns):
+            cols.append(F.col(f"`{df.columns[i]}`").cast(dtype).alias(name))
+        else:
+            cols.append(F.lit(None).cast(dtype).alias(name))
+    return df.select(*cols)
+
+
+_conform = bind_by_position
 
 
 def read_flights(spark: SparkSession, folder: str, name: str = "flights") -> DataFrame:

@@ -29,3 +29,28 @@ def test_sink_round_trip_keeps_blanks_and_overwrites(spark, tmp_path):
     write_csv(df.coalesce(1), out, mode="overwrite")
     back = {tuple(r) for r in read_csv(spark, out, "airport string, count bigint").collect()}
     assert back == {("  Alpha ", 3), (None, 2), ("Bravo, \"B\"", 1)}
+
+
+def test_parquet_tables_bind_by_position(spark, tmp_path):
+    from ontime.sources.tables import bind_by_position
+
+    # Made-up table with other column names, one column short of the declared fields.
+    df = spark.createDataFrame([("A1", "Name")], "code string, label string")
+    bound = bind_by_position(df, [("iata_code", "string"), ("airline", "string"), ("extra", "int")])
+    assert bound.columns == ["iata_code", "airline", "extra"]
+    assert tuple(bound.first()) == ("A1", "Name", None)
+
+
+def test_command_line_refresh_from_csv_sources(spark, tmp_path):
+    from ontime.__main__ import main
+    from ontime.sources.store import SnapshotStore
+    from tests.fixtures import golden_airlines, golden_airports, golden_flights
+
+    source = tmp_path / "delivery"
+    write_csv(golden_flights(spark, 13), str(source / "flights.csv"))
+    write_csv(golden_airlines(spark), str(source / "airlines.csv"))
+    write_csv(golden_airports(spark), str(source / "airports.csv"))
+    store = str(tmp_path / "store")
+    assert main(["--source", str(source), "--store", store, "--run-date", "2015-02-01"]) == 0
+    snap = SnapshotStore(spark, store).latest()
+    assert [tuple(r) for r in snap.report("top_airports").collect()][0] == ("Alpha", 7)

@@ -43,9 +43,8 @@ def test_global_top_n_takes_ordered(spark):
 
 def test_clean_flights_shuffle_once_for_the_distinct(spark):
     plan = planned(batch.airport_traffic(spark, data_dir("sf0.001")))
-    # One exchange for the whole-row distinct, one for the compact summary,
-    # one for the per-code count.
-    assert plan.count("Exchange hashpartitioning") == 3
+    # One exchange for the whole-row distinct and one for the per-code count.
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize(
