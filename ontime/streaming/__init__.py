@@ -3,6 +3,7 @@
 from ontime.streaming.flights import (
     LatestResult,
     flight_stream,
+    prefer_rocksdb,
     read_latest,
     read_upserts,
     start_daily_windows,
@@ -13,6 +14,7 @@ from ontime.streaming.flights import (
 __all__ = [
     "LatestResult",
     "flight_stream",
+    "prefer_rocksdb",
     "read_latest",
     "read_upserts",
     "start_daily_windows",

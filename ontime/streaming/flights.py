@@ -8,10 +8,11 @@ late and go, unchanged, to a quarantine sink.
 State jobs remove whole-row repeats over the whole stream with streaming
 deduplication, then aggregate; both keep their state in the checkpoint, so a
 restarted query resumes without counting a row twice. Deduplication state
-grows with the number of distinct rows, so on a cluster the session should
-use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
-disk of the executors and in the checkpoint instead of on the heap.
+grows with the number of distinct rows, so the jobs select the RocksDB
+state store (``spark.sql.streaming.stateStore.providerClass``) when the
+session has not chosen a provider: it keeps state on the executors' local
+disk and in the checkpoint rather than on the heap. A restarted query uses
+the provider recorded in its checkpoint.
 
 Results are written by ``foreachBatch`` into a table partitioned by batch id,
 overwriting only that batch's partition. A replayed batch rewrites the same
@@ -34,9 +35,18 @@ from ontime.schemas import DELAY_CAUSES, FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
 
 BATCH = "batch_id"
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 STATE_KINDS = ("airport_traffic", "delay_totals", "weekday_on_time")
 
 
+def prefer_rocksdb(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already names a provider."""
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def flight_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of flight rows from Parquet files arriving in ``path``."""
     reader = spark.readStream.schema(FLIGHTS_SCHEMA)
@@ -110,6 +120,7 @@ def start_state(
     The state is recomputed in full each batch (complete mode): it holds one
     row per key, bounded by the number of codes, not by the stream.
     """
+    prefer_rocksdb(stream.sparkSession)
     view = state_view(_selected(stream, mark), kind)
     writer = view.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(_batch_writer(sink))
@@ -148,6 +159,7 @@ def start_daily_windows(
     every batch writes the windows it changed, and readers keep the newest
     value per window (see :func:`read_upserts`).
     """
+    prefer_rocksdb(stream.sparkSession)
     selected = _selected(stream, mark).withColumn("event_time", F.to_timestamp(F.col(DATE)))
     timed = selected.withWatermark("event_time", watermark)
     distinct = timed.dropDuplicatesWithinWatermark(FLIGHT_COLUMN_NAMES)

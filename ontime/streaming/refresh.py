@@ -25,6 +25,7 @@ from ontime.plans.states import increment_summary
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources import filesystem
 from ontime.sources.store import SnapshotStore
+from ontime.streaming.flights import prefer_rocksdb
 
 BATCH_DIR = "stream_batch"
 
@@ -49,6 +50,7 @@ def start_refresh_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start a query that folds every micro-batch into ``store``."""
+    prefer_rocksdb(spark)
     start = store.latest()
     mark = start.mark if start is not None else None
     dated = with_flight_date(stream)
