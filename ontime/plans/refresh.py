@@ -77,16 +77,23 @@ class RefreshResult:
 
 
 def build_reports(
-    state: Callable[[str], DataFrame], airlines: DataFrame, airports: DataFrame, n: int, order: str
+    state: Callable[[str], DataFrame],
+    airlines: DataFrame,
+    airports: DataFrame,
+    n: int,
+    order: str,
+    names: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """The seven reports, by published name, from a state accessor.
 
-    Each reference list is deduplicated and size-checked once here.
+    Each reference list is deduplicated and size-checked once; ``names`` may
+    carry lists already prepared by :func:`prepare_names`.
     """
+    names = names or prepare_names(airlines, airports)
     totals = state("flights_count")
     return {
-        "top_airports": reports.busiest_airports(state("top_airports"), reports.airport_names(airports), n, order),
-        "top_airlines": reports.punctual_airlines(state("top_airlines"), reports.airline_names(airlines), n, order),
+        "top_airports": reports.busiest_airports(state("top_airports"), names["airports"], n, order),
+        "top_airlines": reports.punctual_airlines(state("top_airlines"), names["airlines"], n, order),
         "top_destination_airport": reports.destinations_per_origin(state("top_destination_airport"), n, order),
         "topAirCarry": reports.carriers_per_origin(state("topAirCarry"), n, order),
         "top_DayOfWeek": reports.weekday_ranking(state("top_DayOfWeek"), order),
@@ -95,6 +102,11 @@ def build_reports(
     }
 
 
+def prepare_names(airlines: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+    """Both reference lists deduplicated, size-checked and marked for broadcast."""
+    return {"airlines": reports.airline_names(airlines), "airports": reports.airport_names(airports)}
+
+
 def _run_all(jobs: dict[str, Callable[[], None]], parallelism: int) -> None:
     """Run independent Spark write jobs from a few driver threads.
 
@@ -112,6 +124,13 @@ def _run_all(jobs: dict[str, Callable[[], None]], parallelism: int) -> None:
             f.result()
 
 
+def _collect_into(out: dict, key: str, make: Callable[[], object]) -> Callable[[], None]:
+    def job() -> None:
+        out[key] = make()
+
+    return job
+
+
 def publish(
     spark: SparkSession,
     store: SnapshotStore,
@@ -125,7 +144,7 @@ def publish(
     order: str = "desc",
     run_date: dt.date | None = None,
     before_commit: Callable[[str], None] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     extras: dict[str, DataFrame] | None = None,
 ) -> RefreshResult:
     """Stage and commit a snapshot: ``current`` states plus an increment summary.
@@ -139,17 +158,32 @@ def publish(
     try:
         summary_path = f"{path}/{SUMMARY_DIR}"
         summary.write.parquet(summary_path)
-        written = spark.read.parquet(summary_path)
+        written = spark.read.schema(summary.schema).parquet(summary_path)
 
         def write_state(name: str) -> Callable[[], None]:
             spec = states.STATES[name]
             old = current.state(name) if current is not None else None
             return lambda: spec.merge(old, written).write.parquet(f"{path}/{STATE_DIR}/{name}")
 
-        _run_all({name: write_state(name) for name in states.STATES}, parallelism)
+        # Independent jobs run together: the six state writes, the run's
+        # flight counts and the size checks of the two reference lists.
+        found: dict = {}
+        jobs = {name: write_state(name) for name in states.STATES}
+        jobs["totals"] = _collect_into(
+            found,
+            "totals",
+            lambda: written.agg(
+                F.coalesce(F.sum("clean_flights"), F.lit(0)).alias("clean"),
+                F.coalesce(F.sum("flown_flights"), F.lit(0)).alias("flown"),
+            ).first(),
+        )
+        jobs["airports"] = _collect_into(found, "airports", lambda: reports.airport_names(airports))
+        jobs["airlines"] = _collect_into(found, "airlines", lambda: reports.airline_names(airlines))
+        _run_all(jobs, parallelism)
 
         staged = Snapshot(spark, path, version, None, None)
-        built = build_reports(staged.state, airlines, airports, n, order)
+        names = {"airports": found["airports"], "airlines": found["airlines"]}
+        built = build_reports(staged.state, airlines, airports, n, order, names)
 
         def write_report(name: str, df: DataFrame) -> Callable[[], None]:
             # Reports are small. Sorted ones keep their order in one part
@@ -163,10 +197,7 @@ def publish(
             jobs[name] = (lambda d, nm: lambda: d.write.parquet(f"{path}/{nm}"))(df, name)
         _run_all(jobs, parallelism)
 
-        totals = written.agg(
-            F.coalesce(F.sum("clean_flights"), F.lit(0)).alias("clean"),
-            F.coalesce(F.sum("flown_flights"), F.lit(0)).alias("flown"),
-        ).first()
+        totals = found["totals"]
         if before_commit is not None:
             before_commit(path)
         store.write_mark(path, left_bound_date, mark)
@@ -188,7 +219,7 @@ def refresh(
     mark_rule: str = "gapless",
     run_date: dt.date | None = None,
     before_commit: Callable[[str], None] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     previous: Snapshot | StoredTables | None = None,
 ) -> RefreshResult:
     """Fold one flight delivery into the store and publish a new snapshot.

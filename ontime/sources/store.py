@@ -66,6 +66,14 @@ GIVEN_STATE_TABLES: dict[str, str] = {
 }
 
 
+def state_schema(name: str) -> str:
+    """DDL schema of a stored state table."""
+    keys = STATE_KEYS[name]
+    if not keys:
+        return ", ".join(f"{c} bigint" for c in DELAY_TOTAL_COLUMNS)
+    return ", ".join([*(f"{k} {t}" for k, t in keys), "count bigint"])
+
+
 def conform_state(df: DataFrame, name: str) -> DataFrame:
     """Cast a state table to its stored types: keys as declared, counts 64-bit.
 
@@ -118,15 +126,17 @@ class Snapshot:
 
     def state(self, name: str) -> DataFrame:
         if name not in self._states:
-            df = self.spark.read.parquet(f"{self.path}/{STATE_DIR}/{name}")
-            self._states[name] = conform_state(df, name)
+            # The store wrote these tables, so their schema is known and no
+            # footer-reading job is needed to infer it.
+            reader = self.spark.read.schema(state_schema(name))
+            self._states[name] = reader.parquet(f"{self.path}/{STATE_DIR}/{name}")
         return self._states[name]
 
     def report(self, name: str) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/{REPORT_DIR}/{name}", REPORT_SCHEMAS[name])
 
     def mark_table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{MARK_DIR}")
+        return self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.path}/{MARK_DIR}")
 
 
 class SnapshotStore:
@@ -157,7 +167,7 @@ class SnapshotStore:
         for version in reversed(self._versions()):
             if self.is_committed(version):
                 path = self.version_path(version)
-                row = self.spark.read.parquet(f"{path}/{MARK_DIR}").agg(
+                row = self.spark.read.schema(MARK_SCHEMA).parquet(f"{path}/{MARK_DIR}").agg(
                     F.min("left_bound_date").alias("l"), F.max("right_bound_date").alias("r")
                 ).first()
                 return Snapshot(self.spark, path, version, row["l"], row["r"])
