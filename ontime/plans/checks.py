@@ -93,13 +93,19 @@ def flight_quality_report(
     per_reason = groups.groupBy("reason").agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    candidates = per_reason.where(F.col("reason").isNull())
-    counted = per_reason.where(F.col("reason").isNotNull()).select("reason", F.col("rows").cast("long"))
-    clean = candidates.select(F.lit("clean").alias("reason"), F.col("distinct_rows").cast("long").alias("rows"))
-    duplicate = candidates.select(
-        F.lit("duplicate").alias("reason"), (F.col("rows") - F.col("distinct_rows")).cast("long").alias("rows")
+    # At most five rows. The candidates' row splits into one clean row per
+    # distinct row and the extra copies; every other reason keeps its count.
+    # One aggregate feeds all six answers, so the flights are scanned once.
+    entry = F.struct(F.col("reason").alias("reason"), F.col("rows").cast("long").alias("rows"))
+    split = F.array(
+        F.struct(F.lit("clean").alias("reason"), F.col("distinct_rows").cast("long").alias("rows")),
+        F.struct(
+            F.lit("duplicate").alias("reason"), (F.col("rows") - F.col("distinct_rows")).cast("long").alias("rows")
+        ),
     )
-    observed = counted.unionByName(clean).unionByName(duplicate)
+    observed = per_reason.select(
+        F.explode(F.when(F.col("reason").isNull(), split).otherwise(F.array(entry))).alias("r")
+    ).select("r.reason", "r.rows")
     spark = flights.sparkSession
     reasons = spark.createDataFrame([(r, i) for i, r in enumerate(QUALITY_REASONS)], "reason string, position int")
     report = F.broadcast(reasons).join(observed, "reason", "left")
