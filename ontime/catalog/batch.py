@@ -183,6 +183,21 @@ def airport_departure_punctuality(spark: SparkSession, folder: str) -> DataFrame
     return reports.departure_punctuality(_first_run_clean(spark, folder))
 
 
+def cancellation_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled clean flights per carrier and cancellation reason."""
+    return reports.cancellation_reasons(_first_run_clean(spark, folder))
+
+
+def departure_punctuality_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time departure rate per scheduled departure hour."""
+    return reports.departure_punctuality_by_hour(_first_run_clean(spark, folder))
+
+
+def weekday_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplied weekdays that differ from the calendar, counted per pair."""
+    return checks.weekday_mismatches(read_flights(spark, folder))
+
+
 # Merges into stored state and cumulative reports ------------------------------
 
 

@@ -112,6 +112,21 @@ def flight_quality_report(
     return report.orderBy("position").select("reason", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
 
 
+def weekday_mismatches(flights: DataFrame) -> DataFrame:
+    """Rows whose supplied weekday disagrees with their date's ISO weekday.
+
+    The weekday ranking trusts the supplied ``day_of_week``; this shows how
+    often it differs from the calendar: ``day_of_week`` (supplied),
+    ``calendar_day_of_week`` and ``rows``, over rows with a real date and a
+    supplied weekday.
+    """
+    dated = flights.select("day_of_week", flight_date().alias(DATE))
+    calendar = (F.weekday(F.col(DATE)) + 1).alias("calendar_day_of_week")
+    both = dated.where(F.col(DATE).isNotNull() & F.col("day_of_week").isNotNull()).select("day_of_week", calendar)
+    differing = both.where(F.col("day_of_week") != F.col("calendar_day_of_week"))
+    return differing.groupBy("day_of_week", "calendar_day_of_week").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def conflicting_codes(airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Codes with two or more distinct rows in a reference list: ``source, iata_code, variants``.
 

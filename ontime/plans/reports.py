@@ -164,3 +164,26 @@ def departure_punctuality(clean: DataFrame) -> DataFrame:
         F.sum(F.when(as_flag(F.col("departure_delay") <= 0), 1).otherwise(0)).cast("long").alias("on_time"),
     )
     return counts.select("origin_airport", "flown", "on_time", percent("on_time", "flown").alias("on_time_pct"))
+
+
+def cancellation_reasons(clean: DataFrame) -> DataFrame:
+    """Cancelled clean flights per carrier and cancellation reason (NULLs are groups)."""
+    cancelled = clean.where(F.col("cancelled") == 1)
+    return cancelled.groupBy("airline", "cancellation_reason").agg(F.count(F.lit(1)).alias("cancelled_flights"))
+
+
+def scheduled_hour(hhmm: str = "scheduled_airport") -> F.Column:
+    """Hour of a clock time given as hhmm (0 to 2400); NULL when out of range."""
+    t = F.col(hhmm)
+    valid = t.between(0, 2400) & ((t % 100) < 60)
+    return F.when(valid, (t / 100).cast("int"))
+
+
+def departure_punctuality_by_hour(clean: DataFrame) -> DataFrame:
+    """Per scheduled departure hour: flown flights, on-time departures and their percentage."""
+    flown_rows = clean.where(flown()).withColumn("hour", scheduled_hour())
+    counts = flown_rows.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("flown"),
+        F.sum(F.when(as_flag(F.col("departure_delay") <= 0), 1).otherwise(0)).cast("long").alias("on_time"),
+    )
+    return counts.select("hour", "flown", "on_time", percent("on_time", "flown").alias("on_time_pct"))

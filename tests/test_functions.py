@@ -1,3 +1,5 @@
+"""Column functions on small rows built in the tests; all values are made up."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Operators on small tables built in the tests; all codes and counts are made up."""
+
 import pytest
 from pyspark.sql import functions as F
 
