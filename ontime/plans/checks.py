@@ -164,14 +164,18 @@ def delivery_overlap(previous: DataFrame, update: DataFrame) -> DataFrame:
     """Rows of ``update`` equal in all 31 columns to some ``previous`` row, per date.
 
     Returns ``full_date, resent_rows`` (NULL date a group), copies counted.
-    Both sides are collapsed to distinct rows (with a copy count on the update
-    side) before the semi-join, so a row repeated many times is one join key
-    and cannot skew a join partition. Keys compare NULL-safely.
+    Both deliveries are tagged and grouped together by all 31 columns: a
+    group seen in ``previous`` contributes its number of ``update`` copies.
+    Grouping treats NULL as equal to NULL, which is the row equality wanted,
+    and it is a single shuffle whose map-side combine collapses repeated
+    rows, so even a row repeated a third of the table cannot skew it.
     """
     cols = FLIGHT_COLUMN_NAMES
-    upd = update.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    prev = previous.select(*cols).distinct()
-    cond = [upd[c].eqNullSafe(prev[c]) for c in cols]
-    resent = upd.join(prev, cond, "left_semi")
+    prev = previous.select(*cols, F.lit(1).alias("__in_previous"), F.lit(0).alias("__copies"))
+    upd = update.select(*cols, F.lit(0).alias("__in_previous"), F.lit(1).alias("__copies"))
+    groups = prev.unionByName(upd).groupBy(*cols).agg(
+        F.max("__in_previous").alias("__in_previous"), F.sum("__copies").alias("__copies")
+    )
+    resent = groups.where((F.col("__in_previous") == 1) & (F.col("__copies") > 0))
     dated = resent.withColumn(DATE, flight_date())
     return dated.groupBy(DATE).agg(F.sum("__copies").cast("long").alias("resent_rows"))
