@@ -36,8 +36,3 @@ def flight_date(
     y, m, d = _col(year), _col(month), _col(day)
     valid = y.between(1, 9999) & m.between(1, 12) & d.between(1, days_in_month(y, m))
     return F.when(valid, F.make_date(y, m, d))
-
-
-def last_day_of_month(year: int, month: int) -> Column:
-    """Literal date of the last day of a month."""
-    return F.last_day(F.make_date(F.lit(year), F.lit(month), F.lit(1)))

@@ -19,6 +19,7 @@ state can be derived from either:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -130,10 +131,7 @@ class StateSpec:
 
     name: str
     keys: tuple[str, ...]
-    derive: object
-
-    def new_counts(self, measures: DataFrame) -> DataFrame:
-        return self.derive(measures)
+    derive: Callable[[DataFrame], DataFrame]
 
     def merge(self, old: DataFrame | None, measures: DataFrame) -> DataFrame:
         new = self.derive(measures)
