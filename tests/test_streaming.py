@@ -67,3 +67,39 @@ def test_refresh_stream_folds_each_batch_once(spark, tmp_path):
     state = {r.origin_airport: r["count"] for r in store.latest().state("top_airports").collect()}
     assert state == {"AAA": 10, "BBB": 9, "CCC": 6, "DDD": 2, "XXX": 1}
     assert committed_batch(spark, store) is not None
+
+
+def test_daily_windows_match_brute_force_when_nothing_is_late(spark, tmp_path):
+    from ontime.streaming import read_upserts, start_daily_windows
+
+    sink = str(tmp_path / "windows")
+
+    def start(stream):
+        return [start_daily_windows(stream, None, sink, str(tmp_path / "ckpt"), watermark="30 days")]
+
+    run_waves(spark, tmp_path, start)
+    got = {(r.full_date, r.flown_flights, r.flights) for r in read_upserts(spark, sink, "full_date", ["flown_flights", "flights"]).collect()}
+    # Brute force over the fixture: distinct rows with usable codes, per day.
+    rows = {tuple(r) for r in golden_flights(spark, 16).collect()}
+    expected = {}
+    for r in rows:
+        row = dict(zip(golden_flights(spark, 1).columns, r))
+        if row["origin_airport"].isdigit():
+            continue
+        day = dt.date(row["year"], row["month"], row["day"])
+        flown, total = expected.get(day, (0, 0))
+        expected[day] = (flown + (row["cancelled"] == 0), total + 1)
+    assert got == {(d, f, t) for d, (f, t) in expected.items()}
+
+
+def test_daily_windows_drop_rows_behind_the_watermark(spark, tmp_path):
+    from ontime.streaming import flight_stream, read_upserts, start_daily_windows
+
+    source, sink, ckpt = str(tmp_path / "source"), str(tmp_path / "windows"), str(tmp_path / "ckpt")
+    flights = golden_flights(spark, 16)
+    # Days 6 to 8 arrive first; day 1 arrives afterwards, more than two days behind.
+    for wave in (flights.where(F.col("day") >= 6), flights.where(F.col("day") == 1)):
+        wave.write.mode("append").parquet(source)
+        start_daily_windows(flight_stream(spark, source), None, sink, ckpt, watermark="2 days").awaitTermination()
+    days = {r.full_date.day for r in read_upserts(spark, sink, "full_date", ["flights"]).collect()}
+    assert days == {6, 7, 8}
