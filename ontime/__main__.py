@@ -1,8 +1,10 @@
 """Run one refresh from the command line, for example with spark-submit::
 
-    spark-submit --module ontime --source s3://bucket/delivery/2024-02 \\
+    spark-submit ontime/__main__.py --source s3://bucket/delivery/2024-02 \\
         --store s3://bucket/punctuality --top 10 --order desc --mark-rule gapless
 
+or ``python -m ontime ...`` with PySpark installed.
+
 ``--source`` is a directory holding ``flights.csv``, ``airlines.csv`` and
 ``airports.csv``, or, with ``--format parquet``, a folder of
 ``<name>.parquet`` tables.
