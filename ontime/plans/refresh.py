@@ -186,11 +186,12 @@ def publish(
         built = build_reports(staged.state, airlines, airports, n, order, names)
 
         def write_report(name: str, df: DataFrame) -> Callable[[], None]:
-            # Reports are small. Sorted ones keep their order in one part
-            # file; the per-origin ones are gathered after their parallel
-            # window, not computed in a single task.
-            one = df.coalesce(1) if name in SORTED_REPORTS else df.repartition(1)
-            return lambda: write_csv(one, f"{path}/{REPORT_DIR}/{name}")
+            # Sorted reports (at most n rows, or one per weekday) keep their
+            # order in one part file. The per-origin reports grow with the
+            # number of routes and need no order, so each window partition
+            # writes its own part file.
+            out = df.coalesce(1) if name in SORTED_REPORTS else df
+            return lambda: write_csv(out, f"{path}/{REPORT_DIR}/{name}")
 
         jobs = {name: write_report(name, df) for name, df in built.items()}
         for name, df in (extras or {}).items():
