@@ -117,3 +117,9 @@ def test_positive_totals_empty_is_null(spark):
     assert tuple(row) == (5, 3, 1, 1)
     empty = positive_totals(df.where(F.lit(False)), [("sa", "a")], [("ca", "a")]).first()
     assert tuple(empty) == (None, None)
+
+
+def test_operators_chain_with_transform(spark):
+    df = spark.createDataFrame([("A", "x", 5), ("A", "y", 2), ("B", "x", 7), ("B", "z", 7)], "g string, k string, count long")
+    top = df.transform(top_n_per_group, ["g"], "count", 1).transform(top_n, "count", 10, "desc", ["g", "k"])
+    assert [tuple(r) for r in top.select("g", "k", "count").collect()] == [("B", "x", 7), ("B", "z", 7), ("A", "x", 5)]
