@@ -32,6 +32,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--order", default="desc", help="asc or desc (default desc)")
     parser.add_argument("--mark-rule", choices=MARK_RULES, default="gapless")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, default=None)
+    parser.add_argument("--keep-late", action="store_true", help="keep rows dated on or before the mark")
     return parser.parse_args(argv)
 
 
@@ -53,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         order=args.order,
         mark_rule=args.mark_rule,
         run_date=args.run_date,
+        keep_late=args.keep_late,
     )
     if result.version is None:
         print("no flight with a valid date: nothing published")

@@ -42,18 +42,22 @@ def rows_per_date(flights: DataFrame, condition) -> DataFrame:
 
 
 def late_rows(flights: DataFrame, mark: dt.date | None) -> DataFrame:
-    """Rows dated on or before the mark, columns unchanged plus ``full_date``."""
+    """Rows dated on or before the mark, columns unchanged plus ``full_date``.
+
+    The bound is also stated on ``year`` and ``month`` so the scan skips row
+    groups (and year/month folders) that hold only later flights.
+    """
     dated = with_flight_date(flights)
     if mark is None:
         return dated.where(F.lit(False))
-    return dated.where(F.col(DATE) <= F.lit(mark))
+    y, m = F.col("year"), F.col("month")
+    months = (y < F.lit(mark.year)) | ((y == F.lit(mark.year)) & (m <= F.lit(mark.month)))
+    return dated.where(months & (F.col(DATE) <= F.lit(mark)))
 
 
 def late_flights(flights: DataFrame, mark: dt.date | None) -> DataFrame:
     """Quarantine summary: rows per date dated on or before the mark."""
-    if mark is None:
-        return rows_per_date(flights, lambda d: F.lit(False))
-    return rows_per_date(flights, lambda d: d <= F.lit(mark))
+    return late_rows(flights, mark).groupBy(DATE).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def held_back_days(flights: DataFrame, cutoff: dt.date | None) -> DataFrame:

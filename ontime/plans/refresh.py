@@ -28,13 +28,16 @@ from pyspark.sql import functions as F
 
 from ontime.operators.ranking import descending
 from ontime.plans import reports, states
+from ontime.plans.checks import late_rows
 from ontime.plans.prepare import Bounds, clean_flights, collect_bounds
+from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources.csv import write_csv
 from ontime.sources.store import REPORT_DIR, STATE_DIR, Snapshot, SnapshotStore, StoredTables
 
 MARK_RULES = ("legacy", "gapless")
 
 SUMMARY_DIR = "increment_summary"
+LATE_DIR = "quarantine/late"
 
 # Reports whose row order is part of the result.
 SORTED_REPORTS = {"top_airports", "top_airlines", "top_DayOfWeek"}
@@ -222,6 +225,7 @@ def refresh(
     before_commit: Callable[[str], None] | None = None,
     parallelism: int = 8,
     previous: Snapshot | StoredTables | None = None,
+    keep_late: bool = False,
 ) -> RefreshResult:
     """Fold one flight delivery into the store and publish a new snapshot.
 
@@ -231,6 +235,8 @@ def refresh(
     raising from it aborts the run and discards the staged version.
     ``previous`` gives the mark and states to start from when they are not
     the store's newest snapshot (for example tables kept by another system).
+    With ``keep_late``, the rows dropped as late (dated on or before the
+    mark) are written unchanged into the snapshot's ``quarantine/late``.
     Returns what was committed. A delivery with no valid date publishes
     nothing and keeps the current snapshot.
     """
@@ -245,6 +251,7 @@ def refresh(
         return RefreshResult(None, None, None, None, 0, 0)
 
     summary = states.increment_summary(clean_flights(flights, mark, bounds.cutoff))
+    extras = {LATE_DIR: late_rows(flights, mark).select(*FLIGHT_COLUMN_NAMES)} if keep_late else None
     return publish(
         spark,
         store,
@@ -259,4 +266,5 @@ def refresh(
         run_date,
         before_commit,
         parallelism,
+        extras,
     )

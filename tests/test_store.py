@@ -96,3 +96,13 @@ def test_imported_state_keeps_wide_counts(spark, tmp_path):
     assert snap.mark == dt.date(2022, 12, 30)
     with pytest.raises(ValueError):
         import_state(spark, data_dir("odd"), store)
+
+
+def test_late_rows_can_be_kept_in_the_snapshot(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    refresh(spark, golden_flights(spark, 13), *args(spark, store), mark_rule="legacy")
+    second = refresh(spark, golden_flights(spark, 16), *args(spark, store), mark_rule="legacy", keep_late=True)
+    late = spark.read.parquet(f"{second.path}/quarantine/late")
+    # Everything dated on or before the 4 January mark, repeats included.
+    assert late.count() == 13 and late.where(F.col("day") > 4).count() == 0
+    assert len(late.columns) == 31
