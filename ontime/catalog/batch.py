@@ -112,30 +112,37 @@ def bottom_airlines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_destinations_per_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, the ten destinations with most on-time departures, ties kept."""
     return reports.destinations_per_origin(route_on_time_counts(spark, folder), 10, "desc")
 
 
 def bottom_destinations_per_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, the ten destinations with fewest on-time departures, ties kept."""
     return reports.destinations_per_origin(route_on_time_counts(spark, folder), 10, "asc")
 
 
 def top_carriers_per_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, the ten carriers with most on-time departures, ties kept."""
     return reports.carriers_per_origin(carrier_on_time_counts(spark, folder), 10, "desc")
 
 
 def bottom_carriers_per_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Per origin, the ten carriers with fewest on-time departures, ties kept."""
     return reports.carriers_per_origin(carrier_on_time_counts(spark, folder), 10, "asc")
 
 
 def weekday_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplied weekdays sorted by on-time arrivals, most first."""
     return reports.weekday_ranking(weekday_on_time_counts(spark, folder), "desc")
 
 
 def delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: delayed flights per cause."""
     return reports.delay_cause_counts(delay_totals(spark, folder))
 
 
 def delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: each cause's share of positive arrival-delay minutes."""
     return reports.delay_cause_shares(delay_totals(spark, folder))
 
 
@@ -145,6 +152,7 @@ def rank_in_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten routes with most on-time departures."""
     return reports.top_routes(route_on_time_counts(spark, folder), 10, "desc")
 
 
@@ -164,22 +172,27 @@ def airline_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def punctuality_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean flight with its flown and on-time flags."""
     return reports.punctuality_flags(_first_run_clean(spark, folder))
 
 
 def daily_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, flown and cancelled flights per flight date."""
     return reports.daily_flight_counts(_first_run_clean(spark, folder))
 
 
 def monthly_delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay cause shares per calendar month of the flight date."""
     return reports.monthly_delay_cause_shares(_first_run_clean(spark, folder))
 
 
 def airline_delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay cause shares per carrier code."""
     return reports.airline_delay_cause_shares(_first_run_clean(spark, folder))
 
 
 def airport_departure_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Flown flights, on-time departures and their percentage per origin."""
     return reports.departure_punctuality(_first_run_clean(spark, folder))
 
 
@@ -202,56 +215,69 @@ def weekday_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_airport_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored airport traffic plus the delivery's increment, every key kept."""
     return _merged(spark, folder, "top_airports")
 
 
 def merge_airline_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored carrier punctuality plus the delivery's increment, every key kept."""
     return _merged(spark, folder, "top_airlines")
 
 
 def merge_route_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored route on-time departures plus the delivery's increment, every key kept."""
     return _merged(spark, folder, "top_destination_airport")
 
 
 def merge_carrier_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored origin-and-carrier counts plus the delivery's increment, every key kept."""
     return _merged(spark, folder, "topAirCarry")
 
 
 def merge_weekday_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored weekday on-time arrivals plus the delivery's increment (text keys read as integers)."""
     return _merged(spark, folder, "top_DayOfWeek")
 
 
 def merge_delay_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored one-row delay totals plus the delivery's increment."""
     return _merged(spark, folder, "flights_count")
 
 
 def cumulative_top_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Busiest airports over all deliveries so far, with names."""
     state = merge_airport_state(spark, folder)
     return reports.busiest_airports(state, _airport_names(spark, folder), 10, "desc")
 
 
 def cumulative_top_airlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Most punctual carriers over all deliveries so far, with names."""
     state = merge_airline_state(spark, folder)
     return reports.punctual_airlines(state, _airline_names(spark, folder), 10, "desc")
 
 
 def cumulative_destinations_per_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Top destinations per origin over all deliveries so far, ties kept."""
     return reports.destinations_per_origin(merge_route_state(spark, folder), 10, "desc")
 
 
 def cumulative_carriers_per_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Top carriers per origin over all deliveries so far, ties kept."""
     return reports.carriers_per_origin(merge_carrier_state(spark, folder), 10, "desc")
 
 
 def cumulative_weekday_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays by on-time arrivals over all deliveries so far, sorted."""
     return reports.weekday_ranking(merge_weekday_state(spark, folder), "desc")
 
 
 def cumulative_delay_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed flights per cause over all deliveries so far."""
     return reports.delay_cause_counts(merge_delay_totals(spark, folder))
 
 
 def cumulative_delay_cause_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Cause shares of delay minutes over all deliveries so far."""
     return reports.delay_cause_shares(merge_delay_totals(spark, folder))
 
 
@@ -281,48 +307,59 @@ def deduplicate_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per date dated on or before the stored mark (dropped as late)."""
     return checks.late_flights(read_flights(spark, folder), _stored_mark(spark, folder))
 
 
 def held_back_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per date on or after the cutoff (left for the next delivery)."""
     flights = read_flights(spark, folder)
     return checks.held_back_days(flights, collect_bounds(flights).cutoff)
 
 
 def valid_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every airport code of the delivery with its usability and row count."""
     return checks.airport_code_usability(read_flights(spark, folder))
 
 
 def invalid_flight_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose year, month and day form no real date."""
     return checks.invalid_dates(read_flights(spark, folder))
 
 
 def flight_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered row accounted for by the first reason that applies."""
     flights = read_flights(spark, folder)
     return checks.flight_quality_report(flights, _stored_mark(spark, folder), collect_bounds(flights).cutoff)
 
 
 def deduplicate_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The airport list without whole-row repeats."""
     return reports.distinct_rows(read_airports(spark, folder))
 
 
 def deduplicate_airlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The carrier list without whole-row repeats."""
     return reports.distinct_rows(read_airlines(spark, folder))
 
 
 def conflicting_dimension_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference codes that still have two or more distinct rows."""
     return checks.conflicting_codes(read_airports(spark, folder), read_airlines(spark, folder))
 
 
 def unknown_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Airport codes of clean flights missing from the airport list."""
     return checks.unknown_airport_codes(_first_run_clean(spark, folder), read_airports(spark, folder))
 
 
 def unknown_airline_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier codes of clean flights missing from the carrier list, NULL included."""
     return checks.unknown_airline_codes(_first_run_clean(spark, folder), read_airlines(spark, folder))
 
 
 def delivery_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of ``flights_update`` re-sent unchanged from ``flights``, per date."""
     previous = read_flights(spark, folder)
     update = read_flights(spark, folder, "flights_update")
     return checks.delivery_overlap(previous, update)
