@@ -5,10 +5,12 @@ stream has no cutoff and no held-back days: each row is delivered once, so
 it is processed when it arrives. Rows dated on or before the stored mark are
 late and go, unchanged, to a quarantine sink.
 
-State jobs remove whole-row repeats over the whole stream with streaming
-deduplication, then aggregate; both keep their state in the checkpoint, so a
-restarted query resumes without counting a row twice. Deduplication state
-grows with the number of distinct rows, so the jobs select the RocksDB
+State jobs remove whole-row repeats over the whole stream with a streaming
+aggregate over all 31 columns (combined on the map side, so heavily
+repeated rows cannot skew it) and fold each batch's first sightings into
+the previous result; the aggregate keeps its state in the checkpoint, so a
+restarted query resumes without counting a row twice. That state grows
+with the number of distinct rows, so the jobs select the RocksDB
 state store (``spark.sql.streaming.stateStore.providerClass``) when the
 session has not chosen a provider: it keeps state on the executors' local
 disk and in the checkpoint rather than on the heap. A restarted query uses
@@ -16,7 +18,8 @@ the provider recorded in its checkpoint.
 
 Results are written by ``foreachBatch`` into a table partitioned by batch id,
 overwriting only that batch's partition. A replayed batch rewrites the same
-partition, so the sink is idempotent, and readers take the newest batch.
+partition from the same predecessor, so the sink is idempotent, and readers
+take the newest batch.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ontime.functions.predicates import arrived_on_time, as_flag, flown, usable_code
 from ontime.plans.prepare import DATE, with_flight_date
 from ontime.operators.aggregates import positive_totals
+from ontime.operators.merge import merge_counts, merge_totals
 from ontime.schemas import DELAY_CAUSES, FLIGHT_COLUMN_NAMES, FLIGHTS_SCHEMA
 
 BATCH = "batch_id"
@@ -71,14 +75,31 @@ def _late(stream: DataFrame, mark: dt.date | None) -> DataFrame:
     return dated.where(F.col(DATE) <= F.lit(mark)).select(*FLIGHT_COLUMN_NAMES)
 
 
-def _distinct_rows(selected: DataFrame) -> DataFrame:
-    """Whole-row deduplication over the whole stream."""
-    return selected.dropDuplicates(FLIGHT_COLUMN_NAMES)
+def first_sightings(selected: DataFrame) -> DataFrame:
+    """Whole-row deduplication over the whole stream, as a streaming aggregate.
+
+    Rows are grouped by all 31 columns, keeping the timestamp of the first
+    and of the latest micro-batch that carried each row
+    (``current_timestamp()`` is fixed per micro-batch and restored when a
+    batch is replayed). Run in update mode, a batch outputs the rows it
+    touched; those whose two timestamps are equal arrived for the first
+    time. Unlike ``dropDuplicates``, an aggregate is combined on the map
+    side, so a row repeated a third of the stream meets its copies on its
+    own executor before the shuffle.
+    """
+    stamped = selected.withColumn("seen_at", F.current_timestamp())
+    return stamped.groupBy(*FLIGHT_COLUMN_NAMES).agg(
+        F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
+    )
+
+
+def new_rows(touched: DataFrame) -> DataFrame:
+    """The rows of an update-mode batch of :func:`first_sightings` seen for the first time."""
+    return touched.where(F.col("first_seen") == F.col("last_seen")).select(*FLIGHT_COLUMN_NAMES)
 
 
-def state_view(selected: DataFrame, kind: str) -> DataFrame:
-    """The streaming aggregate of one state over deduplicated selected rows."""
-    rows = _distinct_rows(selected)
+def state_increment(rows: DataFrame, kind: str) -> DataFrame:
+    """One state's counts over a static set of distinct selected rows."""
     if kind == "airport_traffic":
         endpoints = rows.where(as_flag(flown())).select(
             F.explode(F.array("origin_airport", "destination_airport")).alias("origin_airport")
@@ -93,6 +114,38 @@ def state_view(selected: DataFrame, kind: str) -> DataFrame:
     raise ValueError(f"unknown state {kind!r}; expected one of {STATE_KINDS}")
 
 
+STATE_KEYS = {"airport_traffic": ["origin_airport"], "weekday_on_time": ["day_of_week"], "delay_totals": []}
+
+
+def _previous_result(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+    """The result written by the newest batch before ``batch_id``, if any."""
+    from ontime.sources import filesystem
+
+    if not filesystem.exists(spark, sink):
+        return None
+    table = spark.read.parquet(sink)
+    before = table.where(F.col(BATCH) < F.lit(batch_id)).agg(F.max(BATCH)).first()[0]
+    if before is None:
+        return None
+    return table.where(F.col(BATCH) == F.lit(before)).drop(BATCH)
+
+
+def _state_folder(kind: str, sink: str):
+    keys = STATE_KEYS[kind]
+
+    def fold(touched: DataFrame, batch_id: int) -> None:
+        spark = touched.sparkSession
+        increment = state_increment(new_rows(touched), kind)
+        previous = _previous_result(spark, sink, batch_id)
+        if keys:
+            merged = merge_counts(previous, increment, keys)
+        else:
+            merged = merge_totals(previous, increment, list(increment.columns))
+        _batch_writer(sink)(merged, batch_id)
+
+    return fold
+
+
 def _batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -117,13 +170,17 @@ def start_state(
     """Start a query keeping one state (``airport_traffic``, ``delay_totals`` or
     ``weekday_on_time``) current in ``sink``.
 
-    The state is recomputed in full each batch (complete mode): it holds one
-    row per key, bounded by the number of codes, not by the stream.
+    Each micro-batch counts the rows seen for the first time (see
+    :func:`first_sightings`) and adds them to the result of the previous
+    batch; the sum is written as this batch's partition. A replayed batch
+    recomputes the same partition from the same predecessor.
     """
+    if kind not in STATE_KINDS:
+        raise ValueError(f"unknown state {kind!r}; expected one of {STATE_KINDS}")
     prefer_rocksdb(stream.sparkSession)
-    view = state_view(_selected(stream, mark), kind)
-    writer = view.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_batch_writer(sink))
+    touched = first_sightings(_selected(stream, mark))
+    writer = touched.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(_state_folder(kind, sink))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

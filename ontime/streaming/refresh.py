@@ -3,7 +3,9 @@
 Each micro-batch's new distinct rows (after the stored mark, with usable
 codes) are summarised and folded into the store as a new snapshot, with the
 seven reports republished. Whole-row repeats are removed over the whole
-stream before the batch is handed over, so a re-sent row counts once.
+stream by a streaming aggregate (see
+:func:`ontime.streaming.flights.first_sightings`), so a re-sent row counts
+once.
 
 A stream delivers each row once, so there is no cutoff and no held-back
 day, and the stored mark is kept as it was when the stream started: rows
@@ -22,10 +24,9 @@ from ontime.functions.predicates import usable_code
 from ontime.plans.prepare import DATE, with_flight_date
 from ontime.plans.refresh import publish
 from ontime.plans.states import increment_summary
-from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources import filesystem
 from ontime.sources.store import SnapshotStore
-from ontime.streaming.flights import prefer_rocksdb
+from ontime.streaming.flights import first_sightings, new_rows, prefer_rocksdb
 
 BATCH_DIR = "stream_batch"
 
@@ -57,12 +58,13 @@ def start_refresh_stream(
     keep = F.col(DATE).isNotNull() & usable_code("origin_airport") & usable_code("destination_airport")
     if mark is not None:
         keep = keep & (F.col(DATE) > F.lit(mark))
-    rows = dated.where(keep).dropDuplicates(FLIGHT_COLUMN_NAMES)
+    touched = first_sightings(dated.where(keep).drop(DATE))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def fold(touched_batch: DataFrame, batch_id: int) -> None:
         done = committed_batch(spark, store)
         if done is not None and done >= batch_id:
             return
+        batch = with_flight_date(new_rows(touched_batch))
         current = store.latest()
         bounds = batch.agg(F.min(DATE).alias("first")).first()
         if bounds["first"] is None:
@@ -85,6 +87,6 @@ def start_refresh_stream(
             extras={BATCH_DIR: marker},
         )
 
-    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(fold)
+    writer = touched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
