@@ -103,3 +103,20 @@ def test_daily_windows_drop_rows_behind_the_watermark(spark, tmp_path):
         start_daily_windows(flight_stream(spark, source), None, sink, ckpt, watermark="2 days").awaitTermination()
     days = {r.full_date.day for r in read_upserts(spark, sink, "full_date", ["flights"]).collect()}
     assert days == {6, 7, 8}
+
+
+def test_hot_row_repeated_across_batches_counts_once(spark, tmp_path):
+    from tests.fixtures import flight_row
+    from ontime.schemas import FLIGHTS_SCHEMA
+
+    # One made-up flight sent 300 times, spread over two deliveries, plus one other flight.
+    hot = flight_row(year=2020, month=5, day=3, day_of_week=7, airline="QQ", origin_airport="HUB",
+                     destination_airport="AAA", departure_delay=0, arrival_delay=0, cancelled=0)
+    other = flight_row(year=2020, month=5, day=4, day_of_week=1, airline="QQ", origin_airport="AAA",
+                       destination_airport="BBB", departure_delay=0, arrival_delay=0, cancelled=0)
+    source, sink = str(tmp_path / "source"), str(tmp_path / "state")
+    for rows in ([hot] * 200, [hot] * 100 + [other]):
+        spark.createDataFrame(rows, FLIGHTS_SCHEMA).repartition(4).write.mode("append").parquet(source)
+        start_state(flight_stream(spark, source), None, "airport_traffic", sink, str(tmp_path / "ckpt")).awaitTermination()
+    got = {r.origin_airport: r["count"] for r in read_latest(spark, sink, "origin_airport string, count bigint").frame.collect()}
+    assert got == {"HUB": 1, "AAA": 2, "BBB": 1}
