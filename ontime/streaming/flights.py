@@ -116,14 +116,28 @@ def state_increment(rows: DataFrame, kind: str) -> DataFrame:
 
 STATE_KEYS = {"airport_traffic": ["origin_airport"], "weekday_on_time": ["day_of_week"], "delay_totals": []}
 
+# Columns of each state's result, as written by the state jobs.
+STATE_SCHEMAS = {
+    "airport_traffic": "origin_airport string, count bigint",
+    "weekday_on_time": "day_of_week int, count bigint",
+    "delay_totals": ", ".join(
+        f"{c} bigint" for c in ["total_delay", *DELAY_CAUSES, *[f"{c}_cnt" for c in DELAY_CAUSES]]
+    ),
+}
 
-def _previous_result(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
+
+def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """A batch-partitioned sink read with its known columns (no schema inference)."""
+    return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(sink)
+
+
+def _previous_result(spark: SparkSession, sink: str, batch_id: int, schema: str) -> DataFrame | None:
     """The result written by the newest batch before ``batch_id``, if any."""
     from ontime.sources import filesystem
 
     if not filesystem.exists(spark, sink):
         return None
-    table = spark.read.parquet(sink)
+    table = _read_sink(spark, sink, schema)
     before = table.where(F.col(BATCH) < F.lit(batch_id)).agg(F.max(BATCH)).first()[0]
     if before is None:
         return None
@@ -136,7 +150,7 @@ def _state_folder(kind: str, sink: str):
     def fold(touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
         increment = state_increment(new_rows(touched), kind)
-        previous = _previous_result(spark, sink, batch_id)
+        previous = _previous_result(spark, sink, batch_id, STATE_SCHEMAS[kind])
         if keys:
             merged = merge_counts(previous, increment, keys)
         else:
@@ -240,12 +254,12 @@ class LatestResult:
 
 
 def read_latest(spark: SparkSession, sink: str, schema: str) -> LatestResult:
-    """The rows of the newest batch of a complete-mode sink (columns of ``schema``)."""
+    """The rows of the newest batch partition of a state sink (columns of ``schema``)."""
     from ontime.sources import filesystem
 
     if not filesystem.exists(spark, sink):
         return LatestResult(None, spark.createDataFrame([], schema))
-    table = spark.read.parquet(sink)
+    table = _read_sink(spark, sink, schema)
     newest = table.agg(F.max(BATCH).alias("b")).first()["b"]
     columns = [c.strip().split(" ")[0] for c in schema.split(",")]
     return LatestResult(newest, table.where(F.col(BATCH) == F.lit(newest)).select(*columns))
