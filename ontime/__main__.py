@@ -3,7 +3,8 @@
     spark-submit ontime/__main__.py --source s3://bucket/delivery/2024-02 \\
         --store s3://bucket/punctuality --top 10 --order desc --mark-rule gapless
 
-or ``python -m ontime ...`` with PySpark installed.
+with the ``ontime`` package shipped to the cluster (for example zipped and
+passed with ``--py-files``), or ``python -m ontime ...`` where PySpark is installed.
 
 ``--source`` is a directory holding ``flights.csv``, ``airlines.csv`` and
 ``airports.csv``, or, with ``--format parquet``, a folder of
