@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import exact_dedup, mixing, packing, toxicity, vector_search, warc
+from ontime.llm import exact_dedup, mixing, packing, shingle_join, toxicity, vector_search, warc
 from ontime.llm.durable import saved
 from ontime.sources import workspace
 
@@ -95,3 +95,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector id."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
     return vector_search.exact_top_k(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by a similarity of at least 0.9 on three-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, folder, "documents"))
