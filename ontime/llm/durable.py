@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ontime.sources import workspace
 
@@ -14,3 +15,8 @@ def saved(df: DataFrame) -> DataFrame:
     """
     workspace.checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Mark a saved table of narrow rows for broadcasting if it has at most ``max_rows``; else Spark shuffles it."""
+    return F.broadcast(df) if df.count() <= max_rows else df

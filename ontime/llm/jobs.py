@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import exact_dedup, mixing, packing, shingle_join, toxicity, vector_search, warc
+from ontime.llm import exact_dedup, mixing, packing, repeated_passages, shingle_join, toxicity, vector_search, warc
 from ontime.llm.durable import saved
 from ontime.sources import workspace
 
@@ -100,3 +100,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by a similarity of at least 0.9 on three-word shingles."""
     return shingle_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the words that stand in 50 or more consecutive words of an earlier one."""
+    left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
