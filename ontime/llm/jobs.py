@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import exact_dedup, mixing, packing, repeated_passages, shingle_join, toxicity, vector_search, warc
+from ontime.llm import exact_dedup, licenses, line_dedup, mixing, packing, repeated_passages, shingle_join, toxicity, vector_search, warc
 from ontime.llm.durable import saved
 from ontime.sources import workspace
 
@@ -106,3 +106,13 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the words that stand in 50 or more consecutive words of an earlier one."""
     left = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are similar to an earlier line."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
