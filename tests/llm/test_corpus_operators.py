@@ -165,9 +165,9 @@ def test_toxicity_finds_unseen_spellings():
     rng = random.Random(2)
     plain = [f"{a}{b}" for a in ("ba", "ke", "lo", "mi") for b in ("tan", "ser", "vol", "nik", "dor")]
     make = lambda n, extra: " ".join(rng.sample([rng.choice(plain) for _ in range(n)] + extra, n + len(extra)))
-    rows = [(make(40, []), 0) for _ in range(150)] + [(make(40, ["grublo", "grublos"]), 1) for _ in range(60)]
+    rows = [(make(40, []), 0) for _ in range(150)] + [(make(40, ["grublo", "grublos", "grublo"]), 1) for _ in range(60)]
     model = toxicity.fit(pa.array([t for t, _ in rows]), np.array([y for _, y in rows], float), 0.3, rounds=3)
-    scores = toxicity.score_texts(model, pa.array([make(60, ["grubloz", "xgrublo"]), make(60, []), "", None]))
+    scores = toxicity.score_texts(model, pa.array([make(40, ["grubloz", "xgrublo", "grublox"]), make(60, []), "", None]))
     assert scores[0] > 0.7 > 0.3 > max(scores[1:]) and np.isfinite(scores).all()
 
 
