@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ontime.catalog import batch
 from ontime.plans.refresh import refresh
+from ontime.schemas import MARK_SCHEMA
+from ontime.sources import filesystem
 from ontime.sources.csv import read_csv, write_csv
 from ontime.sources.store import (
     MARK_DIR,
@@ -132,9 +134,14 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
 def read_mark(spark: SparkSession, folder: str) -> DataFrame:
     """The committed mark of the stored state: ``mark, first_run``.
 
-    With no mark row, ``mark`` is 0001-01-01 and ``first_run`` is true.
+    With no mark row, ``mark`` is 0001-01-01 and ``first_run`` is true, and so
+    it is when the table is missing or a failed write left it incomplete.
     """
-    marks = read_table(spark, folder, "collecting_date")
+    path = f"{folder}/collecting_date.parquet"
+    if filesystem.is_complete(spark, path):
+        marks = read_table(spark, folder, "collecting_date")
+    else:
+        marks = spark.createDataFrame([], MARK_SCHEMA)
     latest = marks.agg(F.max("right_bound_date").alias("m"))
     return latest.select(
         F.coalesce(F.col("m"), F.lit("0001-01-01").cast("date")).alias("mark"),

@@ -32,7 +32,15 @@ from ontime.plans.checks import late_rows
 from ontime.plans.prepare import Bounds, clean_flights, collect_bounds
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources.csv import write_csv
-from ontime.sources.store import REPORT_DIR, STATE_DIR, Snapshot, SnapshotStore, StoredTables
+from ontime.sources.store import (
+    REPORT_DIR,
+    STATE_DIR,
+    STREAMS_DIR,
+    STREAMS_SCHEMA,
+    Snapshot,
+    SnapshotStore,
+    StoredTables,
+)
 
 MARK_RULES = ("legacy", "gapless")
 
@@ -149,14 +157,25 @@ def publish(
     before_commit: Callable[[str], None] | None = None,
     parallelism: int = 8,
     extras: dict[str, DataFrame] | None = None,
+    stream: tuple[str, int, dt.date | None] | None = None,
 ) -> RefreshResult:
     """Stage and commit a snapshot: ``current`` states plus an increment summary.
 
+    ``stream`` names the stream batch folded in, if it is one; the progress of
+    all other streams is carried over from the store's newest snapshot.
+
     Writes the summary, the six merged states, the seven reports and any
     ``extras`` (Parquet) into a new version, then the mark, which commits
     it, then the run-log row. On any failure before the mark the staged
     version is removed and the error re-raised.
     """
+    newest = store.latest()
+    streams = {k: tuple(r) for k, r in newest.streams().items()} if newest is not None else {}
+    if stream is not None:
+        streams[stream[0]] = stream
+    extras = dict(extras or {})
+    if streams:
+        extras[STREAMS_DIR] = spark.createDataFrame(list(streams.values()), STREAMS_SCHEMA).coalesce(1)
     version, path = store.stage()
     try:
         summary_path = f"{path}/{SUMMARY_DIR}"
@@ -197,7 +216,7 @@ def publish(
             return lambda: write_csv(out, f"{path}/{REPORT_DIR}/{name}")
 
         jobs = {name: write_report(name, df) for name, df in built.items()}
-        for name, df in (extras or {}).items():
+        for name, df in extras.items():
             jobs[name] = (lambda d, nm: lambda: d.write.parquet(f"{path}/{nm}"))(df, name)
         _run_all(jobs, parallelism)
 

@@ -173,10 +173,10 @@ def cancellation_reasons(clean: DataFrame) -> DataFrame:
 
 
 def scheduled_hour(hhmm: str = "scheduled_airport") -> F.Column:
-    """Hour of a clock time given as hhmm (0 to 2400); NULL when out of range."""
+    """Hour of a clock time given as hhmm (0 to 2400, where 2400 is hour 0); NULL when out of range."""
     t = F.col(hhmm)
     valid = t.between(0, 2400) & ((t % 100) < 60)
-    return F.when(valid, (t / 100).cast("int"))
+    return F.when(valid, (t / 100).cast("int") % 24)
 
 
 def departure_punctuality_by_hour(clean: DataFrame) -> DataFrame:

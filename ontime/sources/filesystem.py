@@ -46,3 +46,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority added)."""
     fs, p = _path(spark, path)
     return str(fs.makeQualified(p))
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table is there as a whole: a single file, or a folder that Spark finished writing."""
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and (bool(fs.getFileStatus(p).isFile()) or exists(spark, f"{path}/_SUCCESS"))

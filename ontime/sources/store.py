@@ -20,7 +20,7 @@ import datetime as dt
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.schemas import DELAY_CAUSES, DELAY_COUNT_COLUMNS, DELAY_TOTAL_COLUMNS, MARK_SCHEMA, RUN_LOG_SCHEMA
@@ -66,6 +66,11 @@ GIVEN_STATE_TABLES: dict[str, str] = {
 }
 
 
+#: Streams that feed the store, one row each; every later snapshot carries them on.
+STREAMS_DIR = "streams"
+STREAMS_SCHEMA = "stream_id string, batch_id bigint, late_until date"
+
+
 def state_schema(name: str) -> str:
     """DDL schema of a stored state table."""
     keys = STATE_KEYS[name]
@@ -135,6 +140,13 @@ class Snapshot:
     def report(self, name: str) -> DataFrame:
         return read_csv(self.spark, f"{self.path}/{REPORT_DIR}/{name}", REPORT_SCHEMAS[name])
 
+    def streams(self) -> dict[str, Row]:
+        """By stream id: the last batch folded in, and the date up to which that stream's rows are late."""
+        path = f"{self.path}/{STREAMS_DIR}"
+        if not filesystem.exists(self.spark, path):
+            return {}
+        return {r["stream_id"]: r for r in self.spark.read.schema(STREAMS_SCHEMA).parquet(path).collect()}
+
     def mark_table(self) -> DataFrame:
         return self.spark.read.schema(MARK_SCHEMA).parquet(f"{self.path}/{MARK_DIR}")
 

@@ -29,7 +29,7 @@ def bind_by_position(df: DataFrame, fields) -> DataFrame:
     cols = []
     for i, (name, dtype) in enumerate(fields):
         if i < len(df.columns):
-            cols.append(F.col(f"`{df.columns[i]}`").cast(dtype).alias(name))
+            cols.append(F.col(f"`{df.columns[i]}`").try_cast(dtype).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)

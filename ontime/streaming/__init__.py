@@ -5,7 +5,7 @@ from ontime.streaming.flights import (
     flight_stream,
     prefer_rocksdb,
     read_latest,
-    read_upserts,
+    read_daily_windows,
     start_daily_windows,
     start_quarantine,
     start_state,
@@ -16,7 +16,7 @@ __all__ = [
     "flight_stream",
     "prefer_rocksdb",
     "read_latest",
-    "read_upserts",
+    "read_daily_windows",
     "start_daily_windows",
     "start_quarantine",
     "start_state",

@@ -75,7 +75,7 @@ def _late(stream: DataFrame, mark: dt.date | None) -> DataFrame:
     return dated.where(F.col(DATE) <= F.lit(mark)).select(*FLIGHT_COLUMN_NAMES)
 
 
-def first_sightings(selected: DataFrame) -> DataFrame:
+def first_sightings(selected: DataFrame, *event_time: str) -> DataFrame:
     """Whole-row deduplication over the whole stream, as a streaming aggregate.
 
     Rows are grouped by all 31 columns, keeping the timestamp of the first
@@ -85,10 +85,11 @@ def first_sightings(selected: DataFrame) -> DataFrame:
     touched; those whose two timestamps are equal arrived for the first
     time. Unlike ``dropDuplicates``, an aggregate is combined on the map
     side, so a row repeated a third of the stream meets its copies on its
-    own executor before the shuffle.
+    own executor before the shuffle. With a watermarked ``event_time``
+    column, rows behind the watermark leave the state.
     """
     stamped = selected.withColumn("seen_at", F.current_timestamp())
-    return stamped.groupBy(*FLIGHT_COLUMN_NAMES).agg(
+    return stamped.groupBy(*event_time, *FLIGHT_COLUMN_NAMES).agg(
         F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
     )
 
@@ -137,11 +138,9 @@ def _previous_result(spark: SparkSession, sink: str, batch_id: int, schema: str)
 
     if not filesystem.exists(spark, sink):
         return None
-    table = _read_sink(spark, sink, schema)
-    before = table.where(F.col(BATCH) < F.lit(batch_id)).agg(F.max(BATCH)).first()[0]
-    if before is None:
-        return None
-    return table.where(F.col(BATCH) == F.lit(before)).drop(BATCH)
+    batches = [int(name.partition("=")[2]) for name in filesystem.list_dirs(spark, sink) if name.startswith(f"{BATCH}=")]
+    before = max((b for b in batches if b < batch_id), default=None)
+    return None if before is None else spark.read.schema(schema).parquet(f"{sink}/{BATCH}={before}")
 
 
 def _state_folder(kind: str, sink: str):
@@ -222,25 +221,28 @@ def start_daily_windows(
     watermark: str = "2 days",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start a query counting flown flights per flight day in event-time windows.
+    """Start a query counting flown flights per flight day, with a watermark.
 
     The event time is the flight date. Rows older than the watermark (the
-    latest date seen minus ``watermark``) are dropped, and so is each copy of
-    a row seen again within the watermark. Windows are updated in place:
-    every batch writes the windows it changed, and readers keep the newest
-    value per window (see :func:`read_upserts`).
+    latest date seen minus ``watermark``) are dropped, and a row seen again
+    within it counts once: copies are combined on the map side, as in
+    :func:`first_sightings`. Each batch writes the counts that it adds; see
+    :func:`read_daily_windows`.
     """
     prefer_rocksdb(stream.sparkSession)
-    selected = _selected(stream, mark).withColumn("event_time", F.to_timestamp(F.col(DATE)))
-    timed = selected.withWatermark("event_time", watermark)
-    distinct = timed.dropDuplicatesWithinWatermark(FLIGHT_COLUMN_NAMES)
-    counts = distinct.groupBy(F.window("event_time", "1 day").alias("day")).agg(
-        F.sum(F.when(as_flag(flown()), 1).otherwise(0)).cast("long").alias("flown_flights"),
-        F.count(F.lit(1)).alias("flights"),
-    )
-    out = counts.select(F.to_date(F.col("day.start")).alias(DATE), "flown_flights", "flights")
-    writer = out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_batch_writer(sink))
+    timed = _selected(stream, mark).withColumn("event_time", F.to_timestamp(F.col(DATE)))
+    touched = first_sightings(timed.withWatermark("event_time", watermark), "event_time")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # Dates come from the rows, since a timestamp's date depends on the time zone.
+        added = with_flight_date(new_rows(batch)).groupBy(DATE).agg(
+            F.sum(F.when(as_flag(flown()), 1).otherwise(0)).cast("long").alias("flown_flights"),
+            F.count(F.lit(1)).alias("flights"),
+        )
+        _batch_writer(sink)(added, batch_id)
+
+    writer = touched.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(count)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -265,10 +267,7 @@ def read_latest(spark: SparkSession, sink: str, schema: str) -> LatestResult:
     return LatestResult(newest, table.where(F.col(BATCH) == F.lit(newest)).select(*columns))
 
 
-def read_upserts(spark: SparkSession, sink: str, key: str, values: list[str]) -> DataFrame:
-    """Per key, the values written by the newest batch that touched it."""
-    table = spark.read.parquet(sink)
-    latest = table.groupBy(key).agg(
-        *[F.max_by(F.col(v), F.col(BATCH)).alias(v) for v in values]
-    )
-    return latest
+def read_daily_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """Per flight date, the flights that all batches of :func:`start_daily_windows` counted."""
+    table = _read_sink(spark, sink, f"{DATE} date, flown_flights bigint, flights bigint")
+    return table.groupBy(DATE).agg(F.sum("flown_flights").alias("flown_flights"), F.sum("flights").alias("flights"))

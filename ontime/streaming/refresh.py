@@ -8,14 +8,20 @@ stream by a streaming aggregate (see
 once.
 
 A stream delivers each row once, so there is no cutoff and no held-back
-day, and the stored mark is kept as it was when the stream started: rows
-are late relative to that mark. Each snapshot records the batch id it
-folded in; a batch replayed after a failure finds its id already committed
-and is skipped, so no batch is counted twice.
+day. Rows are late relative to the mark that the store had when the stream
+first started; out-of-order rows after it count. The stored mark itself moves
+to the latest date counted, so a later batch refresh doesn't count these
+flights again.
+
+Each snapshot records the last batch of every stream that feeds the store. A
+batch replayed after a failure finds itself recorded: it is run for its state
+alone and adds nothing.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,15 +34,13 @@ from ontime.sources import filesystem
 from ontime.sources.store import SnapshotStore
 from ontime.streaming.flights import first_sightings, new_rows, prefer_rocksdb
 
-BATCH_DIR = "stream_batch"
 
-
-def committed_batch(spark: SparkSession, store: SnapshotStore) -> int | None:
-    """The newest stream batch id folded into the current snapshot, if any."""
-    snap = store.latest()
-    if snap is None or not filesystem.exists(spark, f"{snap.path}/{BATCH_DIR}"):
+def _stream_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave the stream of this checkpoint; None before its first start."""
+    path = f"{checkpoint}/metadata"
+    if not filesystem.exists(spark, path):
         return None
-    return spark.read.parquet(f"{snap.path}/{BATCH_DIR}").agg(F.max("batch_id")).first()[0]
+    return json.loads(spark.read.text(path).first()[0])["id"]
 
 
 def start_refresh_stream(
@@ -53,7 +57,8 @@ def start_refresh_stream(
     """Start a query that folds every micro-batch into ``store``."""
     prefer_rocksdb(spark)
     start = store.latest()
-    mark = start.mark if start is not None else None
+    known = start.streams().get(_stream_id(spark, checkpoint)) if start is not None else None
+    mark = known["late_until"] if known else start.mark if start is not None else None
     dated = with_flight_date(stream)
     keep = F.col(DATE).isNotNull() & usable_code("origin_airport") & usable_code("destination_airport")
     if mark is not None:
@@ -61,31 +66,34 @@ def start_refresh_stream(
     touched = first_sightings(dated.where(keep).drop(DATE))
 
     def fold(touched_batch: DataFrame, batch_id: int) -> None:
-        done = committed_batch(spark, store)
-        if done is not None and done >= batch_id:
-            return
-        batch = with_flight_date(new_rows(touched_batch))
         current = store.latest()
-        bounds = batch.agg(F.min(DATE).alias("first")).first()
-        if bounds["first"] is None:
+        stream_id = _stream_id(spark, checkpoint)
+        done = current.streams().get(stream_id) if current is not None else None
+        if done and done["batch_id"] >= batch_id:
+            # Spark requires that the batch's state is computed again.
+            touched_batch.write.format("noop").mode("overwrite").save()
             return
-        left = bounds["first"] if current is None or current.left_bound_date is None else min(
-            current.left_bound_date, bounds["first"]
-        )
-        marker = spark.createDataFrame([(batch_id,)], "batch_id long")
-        publish(
-            spark,
-            store,
-            current,
-            increment_summary(batch),
-            left,
-            current.mark if current is not None else mark,
-            airlines,
-            airports,
-            n,
-            order,
-            extras={BATCH_DIR: marker},
-        )
+        batch = with_flight_date(new_rows(touched_batch)).persist()
+        try:
+            first, last = batch.agg(F.min(DATE), F.max(DATE)).first()
+            if first is None:
+                return
+            left, right = (current.left_bound_date, current.mark) if current is not None else (None, None)
+            publish(
+                spark,
+                store,
+                current,
+                increment_summary(batch),
+                min(first, left or first),
+                max(last, right or last),
+                airlines,
+                airports,
+                n,
+                order,
+                stream=(stream_id, batch_id, mark),
+            )
+        finally:
+            batch.unpersist()
 
     writer = touched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
     writer = writer.trigger(availableNow=True) if available_now else writer

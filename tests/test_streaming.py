@@ -5,9 +5,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ontime.streaming import flight_stream, read_latest, start_quarantine, start_state
-from ontime.streaming.refresh import committed_batch, start_refresh_stream
+from ontime.streaming.refresh import start_refresh_stream
 from ontime.sources.store import SnapshotStore
-from tests.fixtures import golden_airlines, golden_airports, golden_flights
+from ontime.plans.refresh import refresh
+from ontime.schemas import FLIGHTS_SCHEMA
+from tests.fixtures import flight_row, golden_airlines, golden_airports, golden_flights
 
 MARK = dt.date(2015, 1, 1)
 
@@ -66,11 +68,32 @@ def test_refresh_stream_folds_each_batch_once(spark, tmp_path):
     run_waves(spark, tmp_path, start)
     state = {r.origin_airport: r["count"] for r in store.latest().state("top_airports").collect()}
     assert state == {"AAA": 10, "BBB": 9, "CCC": 6, "DDD": 2, "XXX": 1}
-    assert committed_batch(spark, store) is not None
+    (progress,) = store.latest().streams().values()
+
+    # A crash after the snapshot but before Spark records the batch: the replay adds nothing.
+    commits = sorted((tmp_path / "ckpt" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    commits[-1].unlink()
+    commits[-1].with_name(f".{commits[-1].name}.crc").unlink()
+    start(flight_stream(spark, str(tmp_path / "source"), max_files_per_trigger=1))[0].awaitTermination()
+    assert {r.origin_airport: r["count"] for r in store.latest().state("top_airports").collect()} == state
+
+    # A batch refresh of the same flights counts none again and keeps the stream's progress.
+    refresh(spark, golden_flights(spark, 16), golden_airlines(spark), golden_airports(spark), store)
+    assert {r.origin_airport: r["count"] for r in store.latest().state("top_airports").collect()} == state
+    assert list(store.latest().streams().values()) == [progress]
+
+    # A second stream starts again at batch 0, and its new flight counts.
+    row = flight_row(year=2030, month=1, day=2, airline="QQ", origin_airport="NEW", destination_airport="AAA",
+                     departure_delay=0, arrival_delay=0, cancelled=0)
+    spark.createDataFrame([row], FLIGHTS_SCHEMA).write.parquet(str(tmp_path / "other"))
+    ckpt = str(tmp_path / "ckpt-other")
+    start(flight_stream(spark, str(tmp_path / "other")))[0].awaitTermination()
+    counts = {r.origin_airport: r["count"] for r in store.latest().state("top_airports").collect()}
+    assert counts == state | {"NEW": 1, "AAA": state["AAA"] + 1}
 
 
 def test_daily_windows_match_brute_force_when_nothing_is_late(spark, tmp_path):
-    from ontime.streaming import read_upserts, start_daily_windows
+    from ontime.streaming import read_daily_windows, start_daily_windows
 
     sink = str(tmp_path / "windows")
 
@@ -78,7 +101,7 @@ def test_daily_windows_match_brute_force_when_nothing_is_late(spark, tmp_path):
         return [start_daily_windows(stream, None, sink, str(tmp_path / "ckpt"), watermark="30 days")]
 
     run_waves(spark, tmp_path, start)
-    got = {(r.full_date, r.flown_flights, r.flights) for r in read_upserts(spark, sink, "full_date", ["flown_flights", "flights"]).collect()}
+    got = {(r.full_date, r.flown_flights, r.flights) for r in read_daily_windows(spark, sink).collect()}
     # Brute force over the fixture: distinct rows with usable codes, per day.
     rows = {tuple(r) for r in golden_flights(spark, 16).collect()}
     expected = {}
@@ -93,7 +116,7 @@ def test_daily_windows_match_brute_force_when_nothing_is_late(spark, tmp_path):
 
 
 def test_daily_windows_drop_rows_behind_the_watermark(spark, tmp_path):
-    from ontime.streaming import flight_stream, read_upserts, start_daily_windows
+    from ontime.streaming import flight_stream, read_daily_windows, start_daily_windows
 
     source, sink, ckpt = str(tmp_path / "source"), str(tmp_path / "windows"), str(tmp_path / "ckpt")
     flights = golden_flights(spark, 16)
@@ -101,7 +124,7 @@ def test_daily_windows_drop_rows_behind_the_watermark(spark, tmp_path):
     for wave in (flights.where(F.col("day") >= 6), flights.where(F.col("day") == 1)):
         wave.write.mode("append").parquet(source)
         start_daily_windows(flight_stream(spark, source), None, sink, ckpt, watermark="2 days").awaitTermination()
-    days = {r.full_date.day for r in read_upserts(spark, sink, "full_date", ["flights"]).collect()}
+    days = {r.full_date.day for r in read_daily_windows(spark, sink).collect()}
     assert days == {6, 7, 8}
 
 
@@ -120,3 +143,20 @@ def test_hot_row_repeated_across_batches_counts_once(spark, tmp_path):
         start_state(flight_stream(spark, source), None, "airport_traffic", sink, str(tmp_path / "ckpt")).awaitTermination()
     got = {r.origin_airport: r["count"] for r in read_latest(spark, sink, "origin_airport string, count bigint").frame.collect()}
     assert got == {"HUB": 1, "AAA": 2, "BBB": 1}
+
+
+def test_daily_windows_keep_their_dates_in_any_time_zone(spark, tmp_path):
+    from ontime.streaming import read_daily_windows, start_daily_windows
+
+    golden_flights(spark, 16).write.parquet(str(tmp_path / "source"))
+    before, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("UTC", "America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            sink = str(tmp_path / zone)
+            stream = flight_stream(spark, str(tmp_path / "source"))
+            start_daily_windows(stream, None, sink, f"{sink}-checkpoint").awaitTermination()
+            found.append(sorted(map(tuple, read_daily_windows(spark, sink).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] == found[2] and len(found[0]) > 5
