@@ -101,11 +101,12 @@ def scan_licenses(
     Returns ``id_col``, ``line`` from 0, ``family``, ``probability``,
     ``matched`` (the share of a notice's words that the paragraph has) and
     ``paragraph``. Learns what is not a licence from at most ``sample``
-    documents, by a hash of the text. NULL and empty texts give no rows.
+    documents' openings, by a hash of the text. NULL and empty texts give no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = rows.where(F.octet_length("text").between(1, 20_000)).select("text").orderBy(F.xxhash64("text")).limit(sample)
-    paragraphs = sorted(r[0] for r in lines.select(F.element_at(F.split("text", "\n"), 1).alias("p")).collect())
+    opening = F.substring(F.element_at(F.split("text", "\n"), 1), 1, 400)
+    sampled = rows.where("text is not null").select(opening.alias("p"), F.xxhash64("text").alias("h")).orderBy("h", "p").limit(sample)
+    paragraphs = sorted(r["p"] for r in sampled.collect())
     weights = docs.sparkSession.sparkContext.broadcast(train_licenses(paragraphs).astype(np.float32))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
