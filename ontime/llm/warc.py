@@ -57,7 +57,7 @@ def plan_captures(pages: DataFrame, id_col: str, url_col: str, body_col: str, mi
 def write_archives(
     captures: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", file_records: int = 6000
 ) -> None:
-    """Write the captures of ``plan_captures`` as WARC 1.1 files under ``path``.
+    """Write the captures of ``plan_captures`` as gzip-compressed WARC 1.1 files under ``path``.
 
     Each capture gives a request, a response or revisit, and a metadata record
     with the size of its full payload; a file holds ``file_records`` at most. Line breaks in a URL are written as %0D
@@ -108,7 +108,8 @@ def write_archives(
     )
     # A record ends with two line breaks, so they serve as the text sink's separator.
     records = captures.select(F.explode(F.array(request, response, metadata)).alias("value"))
-    records.write.option("lineSep", 2 * CRLF).option("maxRecordsPerFile", file_records).text(path)
+    sink = records.write.option("lineSep", 2 * CRLF).option("maxRecordsPerFile", file_records)
+    sink.option("compression", "gzip").text(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
