@@ -15,6 +15,7 @@ from ontime.plans import checks, reports, states
 from ontime.plans.prepare import clean_flights, collect_bounds, with_flight_date
 from ontime.plans.prepare import select_increment as select_rows
 from ontime.plans.prepare import date_bounds as bounds_of
+from ontime.plans.refresh import uncounted_flights as count_missed
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources.store import given_state
 from ontime.sources.tables import mark_of, read_airlines, read_airports, read_flights, read_table
@@ -159,7 +160,7 @@ def top_routes(spark: SparkSession, folder: str) -> DataFrame:
 def airport_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Airport traffic with airport name and city; unknown codes kept."""
     names = _airport_names(spark, folder)
-    named = lookup(airport_traffic(spark, folder), names, "origin_airport", "iata_code", ["airport", "city"], checked=True)
+    named = lookup(airport_traffic(spark, folder), names, "origin_airport", "iata_code", ["airport", "city"])
     return named.select("origin_airport", "airport", "city", "count")
 
 
@@ -167,7 +168,7 @@ def airline_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Airline punctuality counts with carrier names; unknown codes kept."""
     names = _airline_names(spark, folder)
     state = airline_on_time_counts(spark, folder).withColumnRenamed("airline", "code")
-    named = lookup(state, names, "code", "iata_code", ["airline_name"], checked=True)
+    named = lookup(state, names, "code", "iata_code", ["airline_name"])
     return named.select("code", F.col("airline_name").alias("airline"), "count")
 
 
@@ -206,6 +207,22 @@ def departure_punctuality_by_hour(spark: SparkSession, folder: str) -> DataFrame
     return reports.departure_punctuality_by_hour(_first_run_clean(spark, folder))
 
 
+def airline_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellations, punctuality and typical and bad arrival delays per carrier, as rates."""
+    return reports.airline_scorecard(_first_run_clean(spark, folder))
+
+
+def conflicting_flight_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights reported more than once with different details, and the columns that differ."""
+    return checks.conflicting_flight_records(_first_run_clean(spark, folder))
+
+
+def uncounted_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight days with flights that neither of two refreshes, ``flights`` then ``flights_update``, counted."""
+    deliveries = [read_flights(spark, folder), read_flights(spark, folder, "flights_update")]
+    return count_missed(deliveries, "legacy")
+
+
 def weekday_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Supplied weekdays that differ from the calendar, counted per pair."""
     return checks.weekday_mismatches(read_flights(spark, folder))

@@ -153,7 +153,7 @@ def report_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the top-airports report as CSV with a header and read it back."""
     path = fresh_folder(spark, "report-export") + "/top_airports"
     write_csv(batch.top_airports(spark, folder).coalesce(1), path, mode="overwrite")
-    return read_csv(spark, path, REPORT_SCHEMAS["top_airports"])
+    return read_csv(spark, path, REPORT_SCHEMAS["top_airports"], multi_line=True)
 
 
 def state_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

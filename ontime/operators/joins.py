@@ -1,4 +1,8 @@
-"""Size-checked lookups of codes in small reference tables."""
+"""Lookups of codes in reference tables.
+
+Spark chooses the join: it broadcasts a reference table whose size in bytes is
+under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles a larger one.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest reference table sent whole to every executor. Airline and airport
-# lists hold hundreds of rows; anything past this bound is joined by shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
-
-    The check runs a ``limit(max_rows + 1)`` count, which stops reading once
-    the bound is passed, so it stays cheap even on a large table.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def reference_table(
-    df: DataFrame, key: str, columns: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Prepare a lookup side once: whole-row repeats removed, then ``key`` and ``columns``.
+def reference_table(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Prepare a lookup side: whole-row repeats removed, then ``key`` and ``columns``.
 
     Rows are deduplicated before the projection, so two rows that differ
-    only in a dropped column both stay. The result is broadcast when its
-    size check passes; pass it to :func:`lookup` with ``checked=True``.
+    only in a dropped column both stay.
     """
-    return bounded_broadcast(df.distinct().select(key, *columns), max_rows)
+    return df.distinct().select(key, *columns)
 
 
 def lookup(
@@ -41,19 +28,13 @@ def lookup(
     right_key: str,
     columns: Sequence[str],
     how: str = "left",
-    checked: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach ``columns`` of ``reference`` to ``df`` where ``left_key = right_key``.
 
     Keys compare exactly (case and blanks matter) and a NULL key matches
     nothing. A left lookup keeps unmatched rows with NULLs; a key with two
-    reference rows yields two rows. Unless ``checked`` says the reference
-    was prepared by :func:`reference_table`, it is broadcast only after its
-    row count is checked against ``max_broadcast_rows``.
+    reference rows yields two rows.
     """
-    if not checked:
-        reference = bounded_broadcast(reference, max_broadcast_rows)
     ref = reference.select(F.col(right_key).alias("__lookup_key"), *columns)
     joined = df.join(ref, df[left_key] == ref["__lookup_key"], how)
     return joined.drop("__lookup_key")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ontime.functions.dates import flight_date
 from ontime.functions.predicates import usable_code
 from ontime.operators.aggregates import stack_columns
-from ontime.operators.joins import bounded_broadcast
-from ontime.plans.prepare import DATE, with_flight_date
+from ontime.plans.prepare import DATE, month_at_least, month_at_most, with_flight_date
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 
 # Reasons a delivered row is not counted, in the order they are tested.
@@ -50,9 +49,7 @@ def late_rows(flights: DataFrame, mark: dt.date | None) -> DataFrame:
     dated = with_flight_date(flights)
     if mark is None:
         return dated.where(F.lit(False))
-    y, m = F.col("year"), F.col("month")
-    months = (y < F.lit(mark.year)) | ((y == F.lit(mark.year)) & (m <= F.lit(mark.month)))
-    return dated.where(months & (F.col(DATE) <= F.lit(mark)))
+    return dated.where(month_at_most(mark) & (F.col(DATE) <= F.lit(mark)))
 
 
 def late_flights(flights: DataFrame, mark: dt.date | None) -> DataFrame:
@@ -61,10 +58,13 @@ def late_flights(flights: DataFrame, mark: dt.date | None) -> DataFrame:
 
 
 def held_back_days(flights: DataFrame, cutoff: dt.date | None) -> DataFrame:
-    """Rows per date on or after the cutoff: the days left for the next delivery."""
+    """Rows per date on or after the cutoff: the days left for the next delivery.
+
+    The cutoff is also stated on ``year`` and ``month``, for the scan.
+    """
     if cutoff is None:
         return rows_per_date(flights, lambda d: F.lit(False))
-    return rows_per_date(flights, lambda d: d >= F.lit(cutoff))
+    return rows_per_date(flights, lambda d: month_at_least(cutoff) & (d >= F.lit(cutoff)))
 
 
 def flight_quality_report(
@@ -153,14 +153,14 @@ def unknown_airport_codes(clean: DataFrame, airports: DataFrame) -> DataFrame:
     """
     stacked = stack_columns(clean, ["origin_airport", "destination_airport"], "code")
     counts = stacked.groupBy("code").agg(F.count(F.lit(1)).alias("flights"))
-    known = bounded_broadcast(airports.select("iata_code").distinct())
+    known = airports.select("iata_code").distinct()
     return counts.join(known, counts["code"] == known["iata_code"], "left_anti")
 
 
 def unknown_airline_codes(clean: DataFrame, airlines: DataFrame) -> DataFrame:
     """Carrier codes of clean flights with no carrier row, NULL included: ``airline, flights``."""
     counts = clean.groupBy("airline").agg(F.count(F.lit(1)).alias("flights"))
-    known = bounded_broadcast(airlines.select("iata_code").distinct())
+    known = airlines.select("iata_code").distinct()
     return counts.join(known, counts["airline"] == known["iata_code"], "left_anti")
 
 
@@ -172,10 +172,16 @@ def delivery_overlap(previous: DataFrame, update: DataFrame) -> DataFrame:
     group seen in ``previous`` contributes its number of ``update`` copies.
     Grouping treats NULL as equal to NULL, which is the row equality wanted,
     and it is a single shuffle whose map-side combine collapses repeated
-    rows, so even a row repeated a third of the table cannot skew it.
+    rows, so even a row repeated a third of the table cannot skew it. Equal
+    rows are of one month, so the scan of ``previous`` skips the months outside
+    the update's (but not rows without a year or month).
     """
     cols = FLIGHT_COLUMN_NAMES
-    prev = previous.select(*cols, F.lit(1).alias("__in_previous"), F.lit(0).alias("__copies"))
+    no_month = F.col("year").isNull() | F.col("month").isNull()
+    month = F.when(~no_month, F.struct("year", "month"))
+    first, last = update.agg(F.min(month), F.max(month)).first()
+    months = no_month if first is None else no_month | (month_at_least(first) & month_at_most(last))
+    prev = previous.where(months).select(*cols, F.lit(1).alias("__in_previous"), F.lit(0).alias("__copies"))
     upd = update.select(*cols, F.lit(0).alias("__in_previous"), F.lit(1).alias("__copies"))
     groups = prev.unionByName(upd).groupBy(*cols).agg(
         F.max("__in_previous").alias("__in_previous"), F.sum("__copies").alias("__copies")
@@ -183,3 +189,25 @@ def delivery_overlap(previous: DataFrame, update: DataFrame) -> DataFrame:
     resent = groups.where((F.col("__in_previous") == 1) & (F.col("__copies") > 0))
     dated = resent.withColumn(DATE, flight_date())
     return dated.groupBy(DATE).agg(F.sum("__copies").cast("long").alias("resent_rows"))
+
+
+# What tells one scheduled flight from another, beside its date.
+FLIGHT_IDENTITY = ["airline", "flight_number", "origin_airport", "destination_airport", "scheduled_airport"]
+
+
+def conflicting_flight_records(clean: DataFrame) -> DataFrame:
+    """Flights with two or more clean rows: each counts several times in every report.
+
+    Rows are of one flight when date, airline, flight number, both airports and
+    the scheduled departure agree, NULL equal to NULL. Returns these,
+    ``records`` and ``differing_columns``: the other columns, in source order,
+    in which the rows don't all agree; NULL differs from any value.
+    """
+    others = [c for c in FLIGHT_COLUMN_NAMES if c not in (*FLIGHT_IDENTITY, "year", "month", "day")]
+    ranges = [F.struct(F.min(c).alias("low"), F.max(c).alias("high"), F.count(c).alias("known")).alias(c) for c in others]
+    flights = clean.groupBy(DATE, *FLIGHT_IDENTITY).agg(F.count("*").alias("records"), *ranges).where("records > 1")
+    differs = [
+        F.when((F.col(f"{c}.low") != F.col(f"{c}.high")) | F.col(f"{c}.known").between(1, F.col("records") - 1), c)
+        for c in others
+    ]
+    return flights.select(DATE, *FLIGHT_IDENTITY, "records", F.array_compact(F.array(*differs)).alias("differing_columns"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ontime.functions.dates import flight_date
@@ -50,12 +50,14 @@ def collect_bounds(flights: DataFrame) -> Bounds:
     return Bounds(row["min_date"], row["cutoff"])
 
 
-def _month_at_most(day: dt.date):
+def month_at_most(day: dt.date | Row):
+    """Whether a flight's month is that of ``day`` or earlier, on the raw columns, so that a scan can skip the rest."""
     y, m = F.col("year"), F.col("month")
     return (y < F.lit(day.year)) | ((y == F.lit(day.year)) & (m <= F.lit(day.month)))
 
 
-def _month_at_least(day: dt.date):
+def month_at_least(day: dt.date | Row):
+    """Whether a flight's month is that of ``day`` or later."""
     y, m = F.col("year"), F.col("month")
     return (y > F.lit(day.year)) | ((y == F.lit(day.year)) & (m >= F.lit(day.month)))
 
@@ -72,9 +74,9 @@ def in_window(mark: dt.date | None, cutoff: dt.date | None):
     d = F.col(DATE)
     if cutoff is None:
         return F.lit(False)
-    cond = _month_at_most(cutoff) & (d < F.lit(cutoff))
+    cond = month_at_most(cutoff) & (d < F.lit(cutoff))
     if mark is not None:
-        cond = cond & _month_at_least(mark) & (d > F.lit(mark))
+        cond = cond & month_at_least(mark) & (d > F.lit(mark))
     return cond
 
 

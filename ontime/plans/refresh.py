@@ -22,14 +22,17 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ontime.functions.dates import flight_date
+from ontime.functions.predicates import usable_code
 from ontime.operators.ranking import descending
 from ontime.plans import reports, states
 from ontime.plans.checks import late_rows
-from ontime.plans.prepare import Bounds, clean_flights, collect_bounds
+from ontime.plans.prepare import DATE, Bounds, clean_flights, collect_bounds, in_window, with_flight_date
 from ontime.schemas import FLIGHT_COLUMN_NAMES
 from ontime.sources.csv import write_csv
 from ontime.sources.store import (
@@ -287,3 +290,28 @@ def refresh(
         parallelism,
         extras,
     )
+
+
+def uncounted_flights(deliveries: list[DataFrame], mark_rule: str) -> DataFrame:
+    """Flight days of which refreshes of the deliveries, in turn from an empty store, miss flights.
+
+    Returns ``full_date``, ``delivered_flights`` (distinct rows of all
+    deliveries with a real date and usable codes), ``counted_flights`` and
+    ``uncounted_flights``; days counted in full are absent. All deliveries are
+    grouped once, and copies of a row combine before the shuffle.
+    """
+    mark, tagged = None, []
+    for flights in deliveries:
+        bounds = collect_bounds(flights)
+        usable = with_flight_date(flights).where(
+            F.col(DATE).isNotNull() & usable_code("origin_airport") & usable_code("destination_airport")
+        )
+        counted = F.coalesce(in_window(mark, bounds.cutoff), F.lit(False)).cast("long")
+        tagged.append(usable.select(*FLIGHT_COLUMN_NAMES, counted.alias("counted")))
+        mark = next_mark(bounds, mark, mark_rule)
+    rows = reduce(DataFrame.unionByName, tagged).groupBy(*FLIGHT_COLUMN_NAMES).agg(F.max("counted").alias("counted"))
+    days = rows.groupBy(flight_date().alias(DATE)).agg(
+        F.count("*").alias("delivered_flights"), F.sum("counted").alias("counted_flights")
+    )
+    missed = F.col("delivered_flights") - F.col("counted_flights")
+    return days.withColumn("uncounted_flights", missed).where("uncounted_flights > 0")

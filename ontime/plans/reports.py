@@ -44,7 +44,7 @@ def busiest_airports(
     both before the cut. Ties at the cut go to the smaller code, then the
     smaller name.
     """
-    named = lookup(airport_state, names, "origin_airport", "iata_code", ["airport"], checked=True)
+    named = lookup(airport_state, names, "origin_airport", "iata_code", ["airport"])
     ranked = top_n(named, "count", n, order, tiebreak=["origin_airport", "airport"])
     return ranked.select("airport", "count")
 
@@ -59,7 +59,7 @@ def punctual_airlines(
     Names are returned as stored.
     """
     named = lookup(
-        airline_state.withColumnRenamed("airline", "code"), names, "code", "iata_code", ["airline_name"], checked=True
+        airline_state.withColumnRenamed("airline", "code"), names, "code", "iata_code", ["airline_name"]
     )
     ranked = top_n(named, "count", n, order, tiebreak=["code", "airline_name"])
     return ranked.select(F.col("airline_name").alias("airline"), "count")
@@ -187,3 +187,39 @@ def departure_punctuality_by_hour(clean: DataFrame) -> DataFrame:
         F.sum(F.when(as_flag(F.col("departure_delay") <= 0), 1).otherwise(0)).cast("long").alias("on_time"),
     )
     return counts.select("hour", "flown", "on_time", percent("on_time", "flown").alias("on_time_pct"))
+
+
+def airline_scorecard(clean: DataFrame) -> DataFrame:
+    """Rates per carrier code (NULL a group), so that carriers of different size compare.
+
+    ``clean_flights``, ``flown_flights``, ``cancelled_pct`` of the clean and
+    ``on_time_pct`` of the flown flights (NULL without any), and the median and
+    the 90th percentile of the flown flights' arrival delays: the smallest
+    delay that at least so many of them don't exceed. Delays are whole minutes,
+    so a carrier's percentiles need one counter per occurring minute.
+    """
+    delay = F.when(flown(), F.col("arrival_delay")).alias("delay")
+    flags = clean.select(
+        "airline",
+        F.when(F.col("cancelled") == 1, 1).otherwise(0).alias("cancelled"),
+        as_flag(flown()).cast("int").alias("flown"),
+        as_flag(flown() & fully_on_time()).cast("int").alias("on_time"),
+        delay,
+    )
+    totals = flags.groupBy("airline").agg(
+        F.count("*").alias("clean_flights"),
+        F.sum("flown").alias("flown_flights"),
+        F.sum("cancelled").alias("cancelled"),
+        F.sum("on_time").alias("on_time"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay)").cast("int").alias("median_arrival_delay"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delay)").cast("int").alias("p90_arrival_delay"),
+    )
+    return totals.select(
+        "airline",
+        "clean_flights",
+        "flown_flights",
+        percent("cancelled", "clean_flights").alias("cancelled_pct"),
+        percent("on_time", "flown_flights").alias("on_time_pct"),
+        "median_arrival_delay",
+        "p90_arrival_delay",
+    )

@@ -19,10 +19,13 @@ def read_csv(
     schema: T.StructType | str,
     sep: str = ",",
     header: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a file or folder of delimited text with a declared schema.
 
     ``schema`` is a ``StructType`` or a DDL string such as ``"a string, n bigint"``.
+    With ``multi_line``, quoted text may hold line breaks; each file is then read
+    by one task, so leave it off for large files.
     """
     return (
         spark.read.schema(schema)
@@ -32,6 +35,7 @@ def read_csv(
         .option("enforceSchema", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 

@@ -138,7 +138,7 @@ class Snapshot:
         return self._states[name]
 
     def report(self, name: str) -> DataFrame:
-        return read_csv(self.spark, f"{self.path}/{REPORT_DIR}/{name}", REPORT_SCHEMAS[name])
+        return read_csv(self.spark, f"{self.path}/{REPORT_DIR}/{name}", REPORT_SCHEMAS[name], multi_line=True)
 
     def streams(self) -> dict[str, Row]:
         """By stream id: the last batch folded in, and the date up to which that stream's rows are late."""

@@ -77,7 +77,7 @@ def test_lookup_keeps_unknown_and_duplicated_codes(spark):
     # Repeats of a whole row collapse; rows differing in a dropped column both stay.
     names = reference_table(ref, "iata_code", ["name"])
     got = sorted(
-        (r.code or "", r.name or "") for r in lookup(counts, names, "code", "iata_code", ["name"], checked=True).collect()
+        (r.code or "", r.name or "") for r in lookup(counts, names, "code", "iata_code", ["name"]).collect()
     )
     assert got == [("", ""), ("AAA", "Alpha"), ("AAA", "Alpha"), ("ZZZ", ""), ("aaa", "")]
 
@@ -85,16 +85,18 @@ def test_lookup_keeps_unknown_and_duplicated_codes(spark):
 def test_lookup_broadcasts_small_reference(spark):
     counts = spark.range(100).select(F.col("id").cast("string").alias("code"))
     ref = spark.createDataFrame([("1", "one")], "iata_code string, name string")
-    plan = lookup(counts, ref, "code", "iata_code", ["name"])._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+    joined = lookup(counts, ref, "code", "iata_code", ["name"])
+    assert joined.where("name = 'one'").count() == 1
+    joined.collect()
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookup_falls_back_to_shuffle_join_past_the_bound(spark):
+def test_lookup_shuffles_a_large_reference(spark):
     counts = spark.range(100).select(F.col("id").cast("string").alias("code"))
     ref = spark.range(50).select(F.col("id").cast("string").alias("iata_code"), F.lit("n").alias("name"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = lookup(counts, ref, "code", "iata_code", ["name"], max_broadcast_rows=10)
+        joined = lookup(counts, ref, "code", "iata_code", ["name"])
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" not in plan
         assert joined.where(F.col("name").isNotNull()).count() == 50
