@@ -20,3 +20,13 @@ def saved(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a saved table of narrow rows for broadcasting if it has at most ``max_rows``; else Spark shuffles it."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Compute a wide ``df`` once into a Parquet table in the shared folder, which takes less room than a checkpoint.
+
+    The table stays there, as its reader may outlive the session.
+    """
+    path = f"{workspace.fresh_folder(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,9 +2,11 @@
 
 An exact set-similarity join on the words of each line: words are ordered by
 rarity, and two similar lines must share one of their first words, at places
-near enough to the front, and have a like number of words. Pairs that pass
-these filters are verified by their Jaccard similarity. Lines with the same
-words are joined once, however often they occur.
+near enough to the front, and have a like number of words. A sketch of each
+line's words rules out most of the other pairs. Only lines that have a partner
+after these filters are read again, to verify their Jaccard similarity. No
+pairs are listed: a line goes once one earlier line is found to be similar, so
+that a large family of similar lines costs little more than its size.
 """
 
 from __future__ import annotations
@@ -12,73 +14,56 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.llm.durable import saved
-from ontime.llm.shingle_join import COUNTERS, common_shingles, set_names, shingle_sets
+from ontime.llm.durable import broadcast_if_small, saved, written
+from ontime.llm.shingle_join import COUNTERS, prefix_length, common_shingles, set_names, shingle_sets
 from ontime.llm.words import mix, text_slices
 
-_LINE = "id long, line int, node long, words array<int>"
+_LINE = "id long, line int, node long, n int, low long, high long, firsts array<int>"
+_ENTRY = "cell long, word int, place int, n int, node long, low long, high long"
+#: Entries of first words that one task compares at a time.
+_CELL_ENTRIES = 1 << 16
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, tile_lines: int = 8192
+) -> DataFrame:
     """Drop each line that is similar to an earlier one: in a smaller document, or further up.
 
     Similar means that the sets of their words, with A-Z in lower case, have a
     Jaccard similarity of at least ``percent`` hundredths. Lines are judged as
     they came in. Returns ``id_col``, ``n_lines``, ``n_removed`` and ``text``.
     Lines without words stay; a NULL text stays NULL. Ids must be unique 64-bit
-    integers; other columns are ignored.
+    integers; other columns are ignored. Where more than ``tile_lines`` lines
+    share a first word, they are compared tile by tile, in several tasks.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     counters = docs.sparkSession.sparkContext.broadcast(common_shingles(rows, 1))
-    lines = rows.mapInArrow(_lines(counters), _LINE)
-    kinds = saved(
-        lines.groupBy("node").agg(F.min(F.struct("id", "line")).alias("first"), F.any_value("words").alias("words"))
-    )
-    n = F.size("words")
-    share = F.lit(percent / 100)
-    prefix = n - F.ceil(n * share - 1e-9).cast("int") + 1
-    entries = kinds.select("node", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("place", "word"))
-    a, b = entries.alias("a"), entries.alias("b")
-    # Two similar sets differ in at most this many words, and all words before the first shared one differ.
-    apart = (F.col("a.n") + F.col("b.n")) * (100 - percent) / (100 + percent)
-    pairs = (
-        a.join(
-            b,
-            (F.col("a.word") == F.col("b.word"))
-            & (F.col("a.node") < F.col("b.node"))
-            & (F.least("a.n", "b.n") >= share * F.greatest("a.n", "b.n") - 1e-9)
-            & (F.col("a.place") + F.col("b.place") <= apart + 1e-9),
+    lines = written(rows.mapInArrow(_lines(percent, counters), _LINE), "lines")
+    kinds = written(
+        lines.groupBy("node")
+        .agg(
+            F.min(F.struct("id", "line")).alias("first"),
+            F.count("*").alias("copies"),
+            F.any_value(F.struct("n", "low", "high", "firsts")).alias("words"),
         )
-        .select(F.col("a.node").alias("left"), F.col("b.node").alias("right"))
-        .distinct()
+        .select("node", "first", "copies", "words.*"),
+        "line-sets",
     )
-    left, right = (kinds.select(F.col("node").alias(s), F.struct("first", "words").alias(f"{s}_line")) for s in ("left", "right"))
-    both = F.size(F.array_intersect("left_line.words", "right_line.words"))
-    union = F.size("left_line.words") + F.size("right_line.words") - both
-    similar = pairs.join(left, "left").join(right, "right").where(both * 100 >= union * percent)
-    earlier = (
-        similar.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("left").alias("node"), F.col("right_line.first").alias("first")),
-                    F.struct(F.col("right").alias("node"), F.col("left_line.first").alias("first")),
-                )
-            ).alias("x")
-        )
-        .select("x.*")
-        .unionByName(kinds.select("node", "first"))
-        .groupBy("node")
-        .agg(F.min("first").alias("first"))
+    late = saved(_with_earlier_partner(rows, kinds, percent, tile_lines))
+    repeated = kinds.select("node", "first", "copies").join(
+        broadcast_if_small(late.withColumn("late", F.lit(True))), "node", "left"
     )
+    repeated = saved(repeated.where("late OR copies > 1").select("node", "first", "late"))
     gone = (
         lines.select("id", "line", "node")
-        .join(earlier, "node")
-        .where(F.struct("id", "line") > F.col("first"))
+        .join(broadcast_if_small(repeated), "node")
+        .where(F.col("late").isNotNull() | (F.struct("id", "line") > F.col("first")))
         .groupBy("id")
         .agg(F.collect_list("line").alias("gone"))
     )
@@ -92,8 +77,42 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
 
 
-def _lines(counters):
-    """Each line with words: its place, the name of its set of words, and these words with rare ones in front."""
+def _with_earlier_partner(rows: DataFrame, kinds: DataFrame, percent: int, tile_lines: int) -> DataFrame:
+    """The ``node`` of each set of words that is similar to the set of an earlier line."""
+    entries = kinds.select("node", "n", "low", "high", F.posexplode("firsts").alias("place", "word"))
+    sharing = entries.groupBy("word").agg(F.count("*").alias("lines"))
+    crowded = saved(sharing.where(F.col("lines") > tile_lines).select("word", F.ceil(F.col("lines") / tile_lines).alias("tiles")))
+    bins = (kinds.agg(F.sum(F.size("firsts"))).first()[0] or 0) // _CELL_ENTRIES + 1
+    # Rare words share a cell; for a crowded one, each pair of its tiles is a cell.
+    tiles = F.coalesce("tiles", F.lit(1))
+    tile = F.pmod(F.xxhash64("node"), tiles)
+    cells = (
+        entries.join(broadcast_if_small(crowded), "word", "left")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+        .withColumn(
+            "cell",
+            F.when(tiles == 1, F.pmod(F.xxhash64("word"), F.lit(bins))).otherwise(
+                F.xxhash64("word", F.least(tile, "other"), F.greatest(tile, "other"))
+            ),
+        )
+        .select("cell", "word", "place", "n", "node", "low", "high")
+    )
+    able = saved(cells.groupBy("cell").applyInPandas(_partnered(percent), _ENTRY))
+    wanted = saved(able.select("node").distinct().join(kinds.select("node", "first.*"), "node"))
+    texts = (
+        rows.join(broadcast_if_small(wanted.select("id").distinct()), "id", "left_semi")
+        .select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+        .join(broadcast_if_small(wanted), ["id", "line"])
+    )
+    sets = texts.select("id", "line", "node", "text").mapInArrow(_word_sets, "id long, line int, node long, words binary")
+    return able.join(sets, "node").groupBy("cell").applyInPandas(_later(percent), "node long").distinct()
+
+
+def _lines(percent: int, counters):
+    """Each line with words: its place, the name, size and sketch of its set of words, and the rarest of these.
+
+    The sketch has a bit for each of 128 groups of words: whether the line has an odd number of them.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,13 +123,87 @@ def _lines(counters):
                 place = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts, counts)
                 rows, values = shingle_sets(lists.flatten(), 1)
                 nodes, sizes = set_names(rows, values, len(ids))
-                common = counters.value[(values % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((mix(values), common, rows))
-                words = (values[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 kept = sizes > 0
-                offsets = pa.array(np.append(0, np.cumsum(sizes[kept])), pa.int32())
+                if not kept.any():
+                    continue
+                starts = np.cumsum(sizes) - sizes
+                mixed = mix(values)
+                bit = np.uint64(1) << (mixed & np.uint64(63))
+                upper = (mixed >> np.uint64(6)) & np.uint64(1) == 1
+                sketch = [np.bitwise_xor.reduceat(np.where(h, bit, np.uint64(0)), starts[kept]) for h in (~upper, upper)]
+                # Sets so small that only an equal one is similar need no first words.
+                alone = (sizes * 100 // percent == sizes) & (-(-sizes * percent // 100) == sizes)
+                length = np.where(alone, 0, prefix_length(sizes, percent))
+                common = counters.value[(values % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((mixed, common, rows))
+                firsts = order[np.arange(len(order)) - starts[rows] < length[rows]]
+                words = (values[firsts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                offsets = pa.array(np.append(0, np.cumsum(length[kept])), pa.int32())
                 columns = [pa.array(ids[kept]), pa.array(place[kept], pa.int32()), pa.array(nodes[kept])]
+                columns += [pa.array(sizes[kept], pa.int32()), *(pa.array(s.view(np.int64)) for s in sketch)]
                 columns.append(pa.ListArray.from_arrays(offsets, pa.array(words)))
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "node", "words"])
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "node", "n", "low", "high", "firsts"])
 
     return cut
+
+
+def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            rows, values = shingle_sets(part.column("text"), 1)
+            ends = np.cumsum(np.bincount(rows, minlength=part.num_rows))
+            words = pa.array([x.tobytes() for x in np.split(values, ends[:-1])], pa.binary())
+            yield pa.record_batch([*(part.column(c) for c in ("id", "line", "node")), words], ["id", "line", "node", "words"])
+
+
+def _near_pairs(cell: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of the pairs that pass all filters, in a cell sorted by word and size; near neighbours come first."""
+    word, n, place = (cell[c].to_numpy() for c in ("word", "n", "place"))
+    low, high = (np.ascontiguousarray(cell[c].to_numpy()).view(np.uint64) for c in ("low", "high"))
+    n, a, step = n.astype(np.int64), np.arange(len(cell)), 0
+    while len(a):
+        step += 1
+        a = a[a + step < len(word)]
+        a = a[(word[a] == word[a + step]) & (percent * n[a + step] <= 100 * n[a])]
+        b = a + step
+        # Similar sets differ in at most this many words, and all words before the first shared one differ.
+        apart = (n[a] + n[b]) * (100 - percent) // (100 + percent)
+        differ = np.bitwise_count(low[a] ^ low[b]).astype(np.int64) + np.bitwise_count(high[a] ^ high[b])
+        near = (place[a] + place[b] <= apart) & (differ <= apart)
+        yield a[near], b[near]
+
+
+def _partnered(percent: int):
+    """The entries of a cell that have a partner."""
+
+    def find(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values(["word", "n", "node"], ignore_index=True)
+        found = np.zeros(len(cell), bool)
+        for a, b in _near_pairs(cell, percent):
+            found[a] = found[b] = True
+        return cell[found]
+
+    return find
+
+
+def _later(percent: int):
+    """The sets of a cell that are similar to an earlier line's."""
+
+    def find(cell: pd.DataFrame) -> pd.DataFrame:
+        cell = cell.sort_values(["word", "n", "node"], ignore_index=True)
+        nodes, first, own = np.unique(cell["node"].to_numpy(), return_index=True, return_inverse=True)
+        words = [frozenset(np.frombuffer(w, np.uint64).tolist()) for w in cell["words"].iloc[first]]
+        age = np.empty(len(nodes), np.int64)
+        age[np.lexsort((cell["line"].to_numpy()[first], cell["id"].to_numpy()[first]))] = np.arange(len(nodes))
+        late = np.zeros(len(nodes), bool)
+        for a, b in _near_pairs(cell, percent):
+            x, y = own[a], own[b]
+            x, y = np.where(age[x] < age[y], x, y), np.where(age[x] < age[y], y, x)
+            still = ~late[y]
+            for earlier, later in zip(x[still].tolist(), y[still].tolist()):
+                both = len(words[earlier] & words[later])
+                if 100 * both >= percent * (len(words[earlier]) + len(words[later]) - both):
+                    late[later] = True
+        return pd.DataFrame({"node": nodes[late]}, dtype="int64")
+
+    return find

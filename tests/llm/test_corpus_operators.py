@@ -105,7 +105,8 @@ def test_index_matches_brute_force():
                 assert found[index.begin[k] + at] == max(lengths, default=0)
 
 
-def test_repeated_lines(docs, texts):
+@pytest.mark.parametrize("tile_lines", [8192, 3])
+def test_repeated_lines(docs, texts, tile_lines):
     earlier, expected = [], {}
     for i, text in texts.items():
         kept = []
@@ -115,7 +116,7 @@ def test_repeated_lines(docs, texts):
                 kept.append(line)
             earlier.append(words)
         expected[i] = None if text is None else "\n".join(kept)
-    assert {i: r["text"] for i, r in by_id(line_dedup.drop_repeated_lines(docs)).items()} == expected
+    assert {i: r["text"] for i, r in by_id(line_dedup.drop_repeated_lines(docs, tile_lines=tile_lines)).items()} == expected
 
 
 def test_mix_reaches_its_targets(docs, texts):
