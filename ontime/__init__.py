@@ -10,7 +10,7 @@ Sub-packages:
 * ``functions`` - column expressions: flight dates, punctuality predicates,
   positive parts and percentage shares.
 * ``operators`` - DataFrame operators that work on any table: ranking, top-N
-  (global and per group), size-checked lookups, additive state merges.
+  (global and per group), lookups, additive state merges.
 * ``sources`` - typed CSV scans and sinks, the versioned snapshot store and
   the run log.
 * ``plans`` - the flight-specific plans: selection, cleaning, states, reports,

@@ -100,7 +100,7 @@ def build_reports(
 ) -> dict[str, DataFrame]:
     """The seven reports, by published name, from a state accessor.
 
-    Each reference list is deduplicated and size-checked once; ``names`` may
+    Each reference list is deduplicated once; ``names`` may
     carry lists already prepared by :func:`prepare_names`.
     """
     names = names or prepare_names(airlines, airports)
@@ -117,7 +117,7 @@ def build_reports(
 
 
 def prepare_names(airlines: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
-    """Both reference lists deduplicated, size-checked and marked for broadcast."""
+    """Both reference lists prepared for lookups: deduplicated, with the columns needed."""
     return {"airlines": reports.airline_names(airlines), "airports": reports.airport_names(airports)}
 
 
@@ -190,8 +190,8 @@ def publish(
             old = current.state(name) if current is not None else None
             return lambda: spec.merge(old, written).write.parquet(f"{path}/{STATE_DIR}/{name}")
 
-        # Independent jobs run together: the six state writes, the run's
-        # flight counts and the size checks of the two reference lists.
+        # Independent jobs run together: the six state writes and the
+        # run's flight counts. The two reference lists are only planned here.
         found: dict = {}
         jobs = {name: write_state(name) for name in states.STATES}
         jobs["totals"] = _collect_into(
