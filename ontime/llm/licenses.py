@@ -1,10 +1,11 @@
-"""Find licence notices paragraph by paragraph and name their family.
+"""Find licence notices wherever they stand in a text, and name their families.
 
-A logistic regression on sparse word n-grams tells the families and "unknown"
-apart. It is trained on variations of the notices below and on paragraphs of
-the corpus, and its probabilities are calibrated on paragraphs that it did not
-learn from. A prediction counts once the paragraph also has most words of one
-of its family's notices.
+A logistic regression on sparse word n-grams gives every window of some twenty
+words a probability for each kin of families, as a text may name several. It is trained
+on variations of the notices below and on windows of the corpus, and its
+probabilities are calibrated on windows that it did not learn from. A prediction
+counts once consecutive words there also have most words of one of its family's
+notices.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,88 +22,181 @@ from pyspark.sql import functions as F
 from ontime.llm.words import mix, split_words, text_slices, word_hashes
 
 #: Short notices by which texts usually state each licence.
+#: All are lower case without punctuation, as texts are when they are compared.
 NOTICES = {
-    "apache": ["apache license, version 2.0", "licensed under the apache license", "apache software license 2.0"],
-    "bsd": ["bsd 3-clause license", "bsd 2-clause license", "redistribution and use in source and binary forms"],
-    "cc-by": ["cc by 4.0", "creative commons attribution 4.0 international license"],
-    "cc-by-nc": ["cc by-nc 4.0", "creative commons attribution-noncommercial 4.0 license"],
-    "cc-by-sa": ["cc by-sa 4.0", "creative commons attribution-sharealike 4.0 license"],
-    "gpl": ["gnu general public license, version 3", "gnu general public license version 2", "gnu gpl v3"],
-    "mit": ["mit license", "permission is hereby granted, free of charge, to any person obtaining a copy"],
-    "mpl": ["mozilla public license, version 2.0", "mozilla public license 2.0"],
+    "apache": ["apache license version 2 0", "licensed under the apache license", "apache software license 2 0"],
+    "bsd": ["bsd 3 clause license", "bsd 2 clause license", "redistribution and use in source and binary forms"],
+    "cc-by": ["cc by 4 0", "creative commons attribution 4 0 international license"],
+    "cc-by-nc": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 license"],
+    "cc-by-sa": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 license"],
+    "gpl": ["gnu general public license version 3", "gnu general public license version 2", "gnu gpl v3"],
+    "mit": ["mit license", "permission is hereby granted free of charge to any person obtaining a copy"],
+    "mpl": ["mozilla public license version 2 0", "mozilla public license 2 0"],
 }
-FAMILIES = ["unknown", *NOTICES]
-_OPENINGS = ["", "licensed under ", "licensed under the ", "released under the ", "this work is licensed under ",
-             "this work is licensed under the ", "distributed under the terms of the ", "this file is covered by the "]
-_ENDINGS = ["", ".", " license.", " see the file license for details."]
+FAMILIES = list(NOTICES)
+#: Families whose names contain one another's are kin. The regression learns kins, and the notices tell their
+#: families apart: of those that overlap, the one with most words counts.
+_KINS, _KIN = np.unique(["cc" if f.startswith("cc-") else "gpl" if f.endswith("gpl") else f for f in FAMILIES], return_inverse=True)
+_OPENINGS = ["", "", "licensed under", "licensed under the", "released under the", "this work is licensed under the",
+             "distributed under the terms of the", "this file is covered by the", "spdx license identifier", "see the"]
+_PLAIN = ["license", "the license", "licensed driver", "a driver with a license", "public license plate", "version 2 0", "released in version 3",
+          "under the terms of the contract", "the general public", "apache helicopters", "students of mit", "creative work", ""]
 BUCKETS = 1 << 16
+WINDOW_WORDS = 20  # windows overlap by half
 
+_VOCABULARY = sorted({w for notices in NOTICES.values() for n in notices for w in n.split()})
+_LONGEST = max(len(n.split()) for notices in NOTICES.values() for n in notices) * 5 // 4
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words and pairs of words of each text: (row, bucket)."""
-    clean = pc.replace_substring_regex(pc.ascii_lower(texts), r"[.,;:()\"]+(\s|$)", " ")
-    words, offsets = split_words(clean)
+
+def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of letters and digits of each text in lower case, and the offsets at which each text's begin."""
+    clean = pc.replace_substring_regex(pc.ascii_lower(texts), r"[^\pL\pN]+", " ")
+    return split_words(pc.replace_substring(clean, "licence", "license"))
+
+
+def _grams(words: pa.Array, paragraph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, and pairs of words of one paragraph: (position of the last word, bucket)."""
     hashes = word_hashes(words)
-    row = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    pair = np.flatnonzero(row[1:] == row[:-1])
-    both = np.concatenate([mix(hashes), mix(hashes[pair] * np.uint64(31) + hashes[pair + 1])])
-    return np.concatenate([row, row[pair]]), (both % np.uint64(BUCKETS)).astype(np.int64)
+    pair = np.flatnonzero(paragraph[1:] == paragraph[:-1]) + 1
+    both = np.concatenate([mix(hashes), mix(hashes[pair - 1] * np.uint64(31) + hashes[pair])])
+    return np.concatenate([np.arange(len(words)), pair]), (both % np.uint64(BUCKETS)).astype(np.int64)
 
 
 def train_licenses(paragraphs: list[str], seed: int = 1, steps: int = 300) -> np.ndarray:
-    """Weights of each n-gram bucket (and, in the last row, a constant) for every family.
+    """Weights of each n-gram bucket (and, in the last row, a constant) for every kin of families.
 
-    ``paragraphs`` is a bounded sample of the corpus; those with a notice's
-    words in them are left out, and the rest teaches what is unknown.
+    ``paragraphs`` is a bounded sample of the corpus; windows with a notice's
+    words in them are left out, and the rest teaches what is no notice.
     """
     rng = np.random.default_rng(seed)
+    words, offsets = _plain_words(pa.array(paragraphs, pa.string()))
+    owner = np.repeat(np.arange(len(paragraphs)), np.diff(offsets))
+    noticed = np.zeros(len(paragraphs), bool)
+    noticed[owner[find_notices(words, owner, 0.8)[0]]] = True
+    listed = words.to_pylist()
+    plain = [
+        listed[a : min(a + WINDOW_WORDS, end)]
+        for begin, end, skip in zip(offsets, offsets[1:], noticed) if not skip
+        for a in range(begin, end, WINDOW_WORDS)
+    ]
     texts, labels = [], []
-    for label, notices in enumerate(NOTICES.values(), 1):
-        for text in (o + n + e for n in notices for o in _OPENINGS for e in _ENDINGS):
-            around = rng.choice(paragraphs, 1)[0].split()[: rng.integers(0, 12)] if paragraphs else []
-            texts += [text, text + " " + " ".join(around)]
-            labels += [label, label]
-    plain = [p for p in paragraphs if not any(n in p.lower() for ns in NOTICES.values() for n in ns)]
-    generic = ["license", "the license", "licensed driver", "public license plate", "version 2.0", "released in version 3.", ""]
-    texts, labels = texts + plain + generic * 20, np.array(labels + [0] * (len(plain) + 20 * len(generic)))
-    row, bucket = _grams(pa.array(texts, pa.string()))
+
+    def add(notice: str, families: list[int]) -> None:
+        around = plain[rng.integers(len(plain))] if plain else []
+        room = max(0, WINDOW_WORDS - len(notice.split()))
+        before = rng.integers(room + 1)
+        for text in (notice.split(), around[:before] + notice.split() + around[before:room]):
+            texts.append(text)
+            labels.append(np.isin(np.arange(len(_KINS)), _KIN[families]))
+
+    shared = lambda notice: [k for k, f in enumerate(FAMILIES) if notice in NOTICES[f]]
+    every = [(n, shared(n)) for notices in NOTICES.values() for n in notices]
+    for notice, families in every:
+        # Few words leave few n-grams in a window, so that they need more examples.
+        for opening in _OPENINGS * (1 + 16 // len(notice.split()) ** 2):
+            add(f"{opening} {notice}", families)
+            other, more = every[rng.integers(len(every))]
+            add(f"{opening} {notice} {rng.choice(['or', 'and', 'or the', 'and the'])} {other}", families + more)
+    plain = plain + [p.split() for p in _PLAIN] * 20
+    texts, labels = texts + plain, np.concatenate([labels, np.zeros((len(plain), len(_KINS)), bool)]).astype(float)
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    position, bucket = _grams(pa.array([w for t in texts for w in t], pa.string()), row)
+    row = row[position]
+    used, bucket = np.unique(bucket, return_inverse=True)
     size = np.maximum(np.sqrt(np.bincount(row, minlength=len(texts))), 1)
-    weights = np.zeros((BUCKETS + 1, len(FAMILIES)))
+    weights = np.zeros((len(used) + 1, len(_KINS)))
     later = rng.permutation(len(texts)) % 5 == 0
-    one = np.eye(len(FAMILIES))[labels]
-    balance = np.where(later, 0, 1 / np.bincount(labels, minlength=len(FAMILIES))[labels])[:, None]
+    learnt = labels[~later]
+    balance = np.where(labels == 1, 0.5 / np.maximum(learnt.sum(axis=0), 1), 0.5 / (1 - learnt).sum(axis=0)) * ~later[:, None]
     speed = np.zeros_like(weights)
     for _ in range(steps):
-        error = (_softmax(_sums(row, bucket, size, weights)) - one) * balance / len(FAMILIES)
-        grad = np.column_stack([np.bincount(bucket, (e / size)[row], minlength=BUCKETS + 1) for e in error.T])
+        error = (_probability(_sums(row, bucket, size, weights)) - labels) * balance
+        grad = np.column_stack([np.bincount(bucket, (e / size)[row], minlength=len(used) + 1) for e in error.T])
         grad[-1] = error.sum(axis=0)
         speed = 0.9 * speed + grad + 1e-5 * weights
-        weights -= 2.0 * speed
+        weights -= 12.0 * speed
     # Calibration: the factor under which the held-out texts are likeliest.
     scores, right = _sums(row, bucket, size, weights)[later], labels[later]
     factors = np.geomspace(0.1, 10, 41)
-    loss = [-np.log(_softmax(f * scores)[np.arange(len(right)), right] + 1e-12).mean() for f in factors]
-    return weights * factors[int(np.argmin(loss))]
+    loss = [-np.log(np.abs(1 - right - _probability(f * scores)) + 1e-12).mean() for f in factors]
+    out = np.zeros((BUCKETS + 1, len(_KINS)))
+    out[np.append(used, BUCKETS)] = weights * factors[int(np.argmin(loss))]
+    return out
 
 
 def _sums(row: np.ndarray, bucket: np.ndarray, size: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.column_stack([np.bincount(row, w[bucket], minlength=len(size)) / size + w[-1] for w in weights.T])
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+
+
+def _window_odds(words: pa.Array, paragraph: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The half window in which each word is, and each half window's probabilities: the higher of its two windows'."""
+    n, half = len(words), WINDOW_WORDS // 2
+    first = np.flatnonzero(np.append(True, paragraph[1:] != paragraph[:-1]))
+    starts = (np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))) % half == 0
+    block = np.cumsum(starts) - 1
+    position, bucket = _grams(words, paragraph)
+    row, count = block[position], int(block[-1]) + 1
+    sums = np.column_stack([np.bincount(row, w[bucket], minlength=count) for w in weights.T])
+    size = np.bincount(row, minlength=count)
+    joined = np.diff(paragraph[starts]) == 0  # whether a half window and the next are in one paragraph
+    sums[:-1] += sums[1:] * joined[:, None]
+    size[:-1] += size[1:] * joined
+    odds = _probability(sums / np.sqrt(size)[:, None] + weights[-1])
+    return block, np.maximum(odds, np.concatenate([np.zeros((1, odds.shape[1])), odds[:-1] * joined[:, None]]))
+
+
+def find_notices(words: pa.Array, paragraph: np.ndarray, match: float) -> tuple[np.ndarray, ...]:
+    """Where consecutive words of a paragraph have at least the share ``match`` of a notice's words.
+
+    Returns first word, last word, family and share of each place. A quarter
+    more words than the notice has may stand there, in any order.
+    """
+    # Paragraphs are set apart, so that no place reaches into the next one.
+    apart = np.arange(len(words)) + _LONGEST * np.cumsum(np.append(False, paragraph[1:] != paragraph[:-1]))[: len(words)]
+    codes = np.full((int(apart[-1]) if len(apart) else 0) + _LONGEST + 1, len(_VOCABULARY))
+    codes[apart] = pc.fill_null(pc.index_in(words, pa.array(_VOCABULARY)), len(_VOCABULARY)).to_numpy(zero_copy_only=False)
+    known = np.flatnonzero(codes < len(_VOCABULARY))
+    found = [np.zeros((0, 5))]
+    for family, notices in enumerate(NOTICES.values()):
+        for notice in notices:
+            own = np.unique(np.searchsorted(_VOCABULARY, notice.split()))
+            run = len(notice.split()) * 5 // 4
+            begin = known[np.isin(codes[known], own)]
+            around = codes[begin[:, None] + np.arange(run)]
+            has = sum(((around == w).any(axis=1) for w in own), np.zeros(len(begin), np.int64))
+            enough = has >= match * len(own) - 1e-9
+            begin, has, inside = begin[enough], has[enough], np.isin(around[enough], own)
+            last = begin + run - 1 - np.argmax(inside[:, ::-1], axis=1)
+            found.append(np.column_stack([begin, last, np.full(len(begin), family), has / len(own), has]))
+    found = np.concatenate(found)
+    found = found[np.lexsort((-found[:, 3], -found[:, 4], found[:, 0]))]
+    begin, last, family = found[:, :3].astype(np.int64).T
+    beaten = np.zeros(len(found), bool)
+    reach = int((np.searchsorted(begin, begin + _LONGEST) - np.arange(len(begin))).max(initial=0))
+    for step in range(1, reach):
+        a, b = slice(None, -step), slice(step, None)
+        rival = (begin[b] <= last[a]) & (_KIN[family[a]] == _KIN[family[b]]) & (family[a] != family[b])
+        more = found[a, 4] - found[b, 4] + 0.5 * np.sign(found[a, 3] - found[b, 3])
+        beaten[a] |= rival & (more < 0)
+        beaten[b] |= rival & (more > 0)
+    back = np.searchsorted(apart, np.column_stack([begin, last])[~beaten])
+    return back[:, 0], back[:, 1], family[~beaten], found[~beaten, 3]
 
 
 def scan_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000, confidence: float = 0.5, match: float = 0.8
 ) -> DataFrame:
-    """Every paragraph (line) of ``docs`` that states a licence.
+    """Every line of ``docs`` at which a licence notice begins, once per family.
 
     Returns ``id_col``, ``line`` from 0, ``family``, ``probability``,
-    ``matched`` (the share of a notice's words that the paragraph has) and
-    ``paragraph``. Learns what is not a licence from at most ``sample``
-    documents' openings, by a hash of the text. NULL and empty texts give no rows.
+    ``matched`` (the share of a notice's words that stand there) and
+    ``paragraph``, the lines over which the notice runs. Learns what is not a
+    licence from at most ``sample`` documents' openings, by a hash of the text.
+    NULL and empty texts give no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     opening = F.substring(F.element_at(F.split("text", "\n"), 1), 1, 400)
@@ -114,26 +209,22 @@ def scan_licenses(
             for part in text_slices(batch, "text"):
                 lists = pc.split_pattern(pc.fill_null(part.column("text"), ""), "\n")
                 counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-                texts = lists.flatten()
+                lines = lists.flatten()
                 owner = np.repeat(np.arange(len(counts)), counts)
                 place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-                row, bucket = _grams(texts)
-                size = np.maximum(np.sqrt(np.bincount(row, minlength=len(texts))), 1)
-                odds = _softmax(_sums(row, bucket, size, weights.value))
-                family = odds.argmax(axis=1)
-                # A notice inside a long paragraph is a small part of its n-grams, so the comparison has the last word.
-                likely = np.flatnonzero((family > 0) & (odds.max(axis=1) >= confidence))
-                found = [(k, notice_share(texts[int(k)].as_py(), FAMILIES[family[k]])) for k in likely]
-                found = [(k, share) for k, share in found if share >= match]
-                at = np.array([k for k, _ in found], np.int64)
+                found = _notices_in_lines(lines, owner, weights.value, confidence, match)
+                first, last = found["first"].to_numpy(), found["last"].to_numpy()
+                texts = lines.take(pa.array(first)).to_pylist()
+                for k in np.flatnonzero(last > first):
+                    texts[k] = "\n".join(lines[int(first[k]) : int(last[k]) + 1].to_pylist())
                 yield pa.record_batch(
                     [
-                        part.column("id").take(pa.array(owner[at])),
-                        pa.array(place[at], pa.int32()),
-                        pa.array([FAMILIES[k] for k in family[at]], pa.string()),
-                        pa.array(odds.max(axis=1)[at].astype(np.float64)),
-                        pa.array([s for _, s in found], pa.float64()),
-                        texts.take(pa.array(at)),
+                        part.column("id").take(pa.array(owner[first])),
+                        pa.array(place[first], pa.int32()),
+                        pa.array([FAMILIES[k] for k in found["family"]], pa.string()),
+                        pa.array(found["probability"].to_numpy(np.float64)),
+                        pa.array(found["matched"].to_numpy(np.float64)),
+                        pa.array(texts, pa.string()),
                     ],
                     ["id", "line", "family", "probability", "matched", "paragraph"],
                 )
@@ -143,11 +234,24 @@ def scan_licenses(
     return rows.mapInArrow(scan, schema).withColumnRenamed("id", id_col)
 
 
-def notice_share(paragraph: str, family: str) -> float:
-    """The largest share of one notice's words, of those of ``family``, that the paragraph has."""
-    words = _bare_words(paragraph)
-    return max(len(_bare_words(n) & words) / len(_bare_words(n)) for n in NOTICES[family])
-
-
-def _bare_words(text: str) -> set[str]:
-    return {w.strip(".,;:()\"") for w in text.lower().split()}
+def _notices_in_lines(lines: pa.Array, owner: np.ndarray, weights: np.ndarray, confidence: float, match: float) -> pd.DataFrame:
+    """The first and last line of every notice in the lines of some texts; the best per first line and family."""
+    words, offsets = _plain_words(lines)
+    line = np.repeat(np.arange(len(lines)), np.diff(offsets))
+    paragraph = line
+    if not len(words):
+        return pd.DataFrame({k: np.zeros(0, np.int64) for k in ("first", "last", "family", "probability", "matched")})
+    block, odds = _window_odds(words, paragraph, weights)
+    near = odds.max(axis=1) >= confidence
+    for _ in range(-(-2 * _LONGEST // WINDOW_WORDS)):  # a notice may begin before the window and end after it
+        near = near | np.append(near[1:], False) | np.append(False, near[:-1])
+    at = np.flatnonzero(near[block])
+    apart = np.cumsum(np.diff(at, prepend=-1) != 1) + paragraph[at]
+    begin, end, family, share = find_notices(words.take(pa.array(at)), apart, match)
+    begin, end = at[begin], at[end]
+    probability = np.zeros(len(begin))
+    for step in range(-(-2 * _LONGEST // WINDOW_WORDS) + 1):
+        probability = np.maximum(probability, odds[np.minimum(block[begin] + step, block[end]), _KIN[family]])
+    found = pd.DataFrame({"first": line[begin], "last": line[end], "family": family, "probability": probability, "matched": share})
+    found = found[found["probability"] >= confidence].sort_values(["first", "family", "matched", "probability"], ascending=[True, True, False, False])
+    return found.drop_duplicates(["first", "family"])

@@ -178,6 +178,19 @@ def test_license_notices(spark):
     assert [(r["doc_id"], r["line"], r["family"]) for r in found] == [(1, 1, "mit")]
 
 
+def found_families(spark, texts):
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [sorted({r["family"] for r in found if r["doc_id"] == i}) for i in range(len(texts))]
+
+
+def test_license_notices_in_long_paragraphs(spark):
+    # Invented words around the notices.
+    rng = random.Random(4)
+    prose = lambda: " ".join(rng.choice(["ba", "ke", "lo", "mi"]) + rng.choice(["tan", "ser", "vol", "nik"]) for _ in range(300))
+    mit, both = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0 or the MIT license."
+    assert found_families(spark, [f"{prose()} {mit} {prose()}", f"{prose()} {both} {prose()}", prose()]) == [["mit"], ["apache", "mit"], []]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 30)] + [(5, 5), (139, 140), (140, 139)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "src long, dst long")).collect()}
