@@ -5,7 +5,7 @@ words a probability for each kin of families, as a text may name several. It is
 on variations of the notices below and on windows of the corpus, and its
 probabilities are calibrated on windows that it did not learn from. A prediction
 counts once consecutive words there also have most words of one of its family's
-notices.
+notices. A notice may run over line breaks, but not over a blank line.
 """
 
 from __future__ import annotations
@@ -21,17 +21,54 @@ from pyspark.sql import functions as F
 
 from ontime.llm.words import mix, split_words, text_slices, word_hashes
 
-#: Short notices by which texts usually state each licence.
+#: Wordings by which texts state each licence: names, short forms, identifiers and standard headers.
 #: All are lower case without punctuation, as texts are when they are compared.
 NOTICES = {
-    "apache": ["apache license version 2 0", "licensed under the apache license", "apache software license 2 0"],
-    "bsd": ["bsd 3 clause license", "bsd 2 clause license", "redistribution and use in source and binary forms"],
-    "cc-by": ["cc by 4 0", "creative commons attribution 4 0 international license"],
-    "cc-by-nc": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 license"],
-    "cc-by-sa": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 license"],
-    "gpl": ["gnu general public license version 3", "gnu general public license version 2", "gnu gpl v3"],
-    "mit": ["mit license", "permission is hereby granted free of charge to any person obtaining a copy"],
-    "mpl": ["mozilla public license version 2 0", "mozilla public license 2 0"],
+    "apache": [
+        "apache license", "apache license version 2 0", "apache software license", "apache 2 0", "apache v2", "apache 2 license",
+        "under apache", "license identifier apache", "mit or apache", "mit and apache", "mit apache",
+    ],
+    "bsd": [
+        "bsd license", "bsd licensed", "bsd style license", "bsd 3 clause", "bsd 2 clause", "3 clause bsd license", "under the bsd",
+        "license identifier bsd", "redistribution and use in source and binary forms",
+    ],
+    "cc-by": [
+        "cc by 4", "cc by 3", "cc by 2", "cc by license", "creative commons attribution",
+        "licenses by 4", "licenses by 3", "licenses by 2",
+    ],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial", "licenses by nc"],
+    "cc-by-nc-nd": [
+        "cc by nc nd", "creative commons attribution noncommercial noderivatives", "creative commons attribution noncommercial noderivs",
+        "creative commons attribution non commercial no derivatives", "licenses by nc nd",
+    ],
+    "cc-by-nc-sa": [
+        "cc by nc sa", "creative commons attribution noncommercial sharealike",
+        "creative commons attribution non commercial share alike", "licenses by nc sa",
+    ],
+    "cc-by-nd": [
+        "cc by nd", "creative commons attribution noderivatives", "creative commons attribution noderivs",
+        "creative commons attribution no derivatives", "licenses by nd",
+    ],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike", "licenses by sa"],
+    "agpl": ["affero general public license", "gnu affero general public license", "agpl", "agplv3", "gnu agpl"],
+    "gpl": [
+        "gnu general public license", "general public license", "gnu public license", "gnu gpl", "gpl license", "gpl licensed", "gplv2",
+        "gplv3", "gpl v2", "gpl v3", "gpl 2", "gpl 3", "gpl version 2", "gpl version 3", "under the gpl", "license identifier gpl",
+    ],
+    "lgpl": [
+        "lesser general public license", "gnu lesser general public license", "library general public license",
+        "gnu library general public license", "lgpl", "lgplv2", "lgplv3", "gnu lgpl",
+    ],
+    "mit": [
+        "mit license", "mit licensed", "mit style license", "expat license", "under mit", "under the mit", "licenses mit",
+        "license identifier mit", "mit or apache", "mit and apache", "mit apache", "apache 2 0 or mit", "apache or mit", "apache and mit",
+        "apache 2 0 and mit", "mit or gpl", "gpl or mit", "mit or bsd", "bsd or mit",
+        "permission is hereby granted free of charge to any person obtaining a copy",
+    ],
+    "mpl": [
+        "mozilla public license", "mozilla public license version 2 0", "mpl 2 0", "mpl 1 1", "mpl license", "under the mpl", "mozilla org mpl",
+        "license identifier mpl",
+    ],
 }
 FAMILIES = list(NOTICES)
 #: Families whose names contain one another's are kin. The regression learns kins, and the notices tell their
@@ -238,7 +275,8 @@ def _notices_in_lines(lines: pa.Array, owner: np.ndarray, weights: np.ndarray, c
     """The first and last line of every notice in the lines of some texts; the best per first line and family."""
     words, offsets = _plain_words(lines)
     line = np.repeat(np.arange(len(lines)), np.diff(offsets))
-    paragraph = line
+    # A line without letters and digits ends a paragraph, as does the end of a text.
+    paragraph = np.cumsum((np.diff(offsets) == 0) | np.append(True, owner[1:] != owner[:-1])[: len(lines)])[line]
     if not len(words):
         return pd.DataFrame({k: np.zeros(0, np.int64) for k in ("first", "last", "family", "probability", "matched")})
     block, odds = _window_odds(words, paragraph, weights)

@@ -183,6 +183,24 @@ def found_families(spark, texts):
     return [sorted({r["family"] for r in found if r["doc_id"] == i}) for i in range(len(texts))]
 
 
+def test_usual_license_notices(spark):
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public
+ * License as published by the Free Software Foundation."""
+    mpl = "// This Source Code Form is subject to the terms of the Mozilla\n// Public License, v. 2.0."
+    texts = {
+        "GNU General Public License v3": "gpl",
+        "Apache License 2.0": "apache",
+        "SPDX-License-Identifier: Apache-2.0": "apache",
+        "GNU Lesser General Public License": "lgpl",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        gpl: "gpl",
+        mpl: "mpl",
+    }
+    assert found_families(spark, texts) == [[f] for f in texts.values()]
+    assert found_families(spark, ["Sold to the Mozilla\n\nPublic license plates."]) == [[]]
+
+
 def test_license_notices_in_long_paragraphs(spark):
     # Invented words around the notices.
     rng = random.Random(4)
