@@ -225,20 +225,20 @@ def find_notices(words: pa.Array, paragraph: np.ndarray, match: float) -> tuple[
 
 
 def scan_licenses(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000, confidence: float = 0.5, match: float = 0.8
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 4000, confidence: float = 0.5, match: float = 0.8,
+    sample_chars: int = 400,
 ) -> DataFrame:
     """Every line of ``docs`` at which a licence notice begins, once per family.
 
     Returns ``id_col``, ``line`` from 0, ``family``, ``probability``,
     ``matched`` (the share of a notice's words that stand there) and
     ``paragraph``, the lines over which the notice runs. Learns what is not a
-    licence from at most ``sample`` documents' openings, by a hash of the text.
-    NULL and empty texts give no rows.
+    licence from at most ``sample`` pieces of ``sample_chars`` characters, which
+    a hash of id and place picks from all of the texts. NULL and empty texts
+    give no rows.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    opening = F.substring(F.element_at(F.split("text", "\n"), 1), 1, 400)
-    sampled = rows.where("text is not null").select(opening.alias("p"), F.xxhash64("text").alias("h")).orderBy("h", "p").limit(sample)
-    paragraphs = sorted(r["p"] for r in sampled.collect())
+    paragraphs = sorted(r["piece"] for r in _sampled_pieces(rows, sample, sample_chars).collect())
     weights = docs.sparkSession.sparkContext.broadcast(train_licenses(paragraphs).astype(np.float32))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,6 +271,12 @@ def scan_licenses(
     return rows.mapInArrow(scan, schema).withColumnRenamed("id", id_col)
 
 
+def _sampled_pieces(rows: DataFrame, sample: int, chars: int) -> DataFrame:
+    """At most ``sample`` of the pieces of ``chars`` characters into which all texts can be cut."""
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chars}}}"), F.lit(0))
+    return rows.select("id", F.posexplode(pieces).alias("place", "piece")).orderBy(F.xxhash64("id", "place"), "piece").limit(sample)
+
+
 def _notices_in_lines(lines: pa.Array, owner: np.ndarray, weights: np.ndarray, confidence: float, match: float) -> pd.DataFrame:
     """The first and last line of every notice in the lines of some texts; the best per first line and family."""
     words, offsets = _plain_words(lines)

@@ -209,6 +209,13 @@ def test_license_notices_in_long_paragraphs(spark):
     assert found_families(spark, [f"{prose()} {mit} {prose()}", f"{prose()} {both} {prose()}", prose()]) == [["mit"], ["apache", "mit"], []]
 
 
+def test_license_sample_reaches_all_of_a_text(spark):
+    rows = spark.createDataFrame([(1, "first line\n" + "a" * 30 + "\nlast"), (2, None), (3, "")], "id long, text string")
+    pieces = licenses._sampled_pieces(rows, 10, 10).collect()
+    assert "".join(r["piece"] for r in sorted(pieces, key=lambda r: r["place"])) == "first line\n" + "a" * 30 + "\nlast"
+    assert licenses._sampled_pieces(rows, 2, 10).count() == 2
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 30)] + [(5, 5), (139, 140), (140, 139)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "src long, dst long")).collect()}
