@@ -6,6 +6,10 @@ Consecutive windows of one name form a segment. Only segments whose name occurs
 in several documents can repeat anything; they go to the shard of their name.
 Each shard indexes its segments and streams them backward through the index,
 which gives the longest match with an earlier document at every word.
+
+A short phrase that very many documents hold names more words than a shard
+should have. Its segments are cut into single windows, each named after its own
+words, so that equal windows merge and nothing is left to index.
 """
 
 from __future__ import annotations
@@ -40,10 +44,7 @@ def remove_repeated_passages(
     Ids must be unique 64-bit integers; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    segments = saved(rows.mapInArrow(_segments(length), _SEGMENT))
-    # Of segments with the same words, the first stands for all; later documents repeat the whole of it.
-    kinds = segments.groupBy("name", "content", "windows").agg(F.min(F.struct("id", "start")).alias("first"))
-    kinds = saved(kinds.select("name", "content", "windows", "first.id", "first.start"))
+    segments, kinds = _segments_and_kinds(rows, length, shard_words)
     shared = kinds.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     found = _matched(rows, saved(kinds.join(shared.select("name"), "name")), length, shard_words)
     first = kinds.select("name", "content", "windows", F.col("id").alias("first_id"))
@@ -61,6 +62,27 @@ def remove_repeated_passages(
     return kept.mapInArrow(_without(length), f"{id_col} long, n_words long, n_removed long, kept string")
 
 
+def _segments_and_kinds(rows: DataFrame, length: int, shard_words: int) -> tuple[DataFrame, DataFrame]:
+    """All segments, and the first of those with the same words; documents share at most ``shard_words`` words of one name."""
+
+    def first_of_each(segments: DataFrame) -> DataFrame:
+        # Of segments with the same words, the first stands for all; later documents repeat the whole of it.
+        kinds = segments.groupBy("name", "content", "windows").agg(F.min(F.struct("id", "start")).alias("first"))
+        return saved(kinds.select("name", "content", "windows", "first.id", "first.start"))
+
+    segments = saved(rows.mapInArrow(_segments(length), _SEGMENT))
+    kinds = first_of_each(segments)
+    words = F.sum(F.col("windows").cast("long") + length)
+    sizes = kinds.groupBy("name").agg(words.alias("words"), F.min("id").alias("low"), F.max("id").alias("high"))
+    large = saved(sizes.where((F.col("low") < F.col("high")) & (F.col("words") > shard_words)).select("name"))
+    names = np.array([r["name"] for r in large.collect()], np.int64)
+    if not len(names):
+        return segments, kinds
+    single = saved(rows.mapInArrow(_segments(length, names), _SEGMENT))
+    others = lambda df: df.join(F.broadcast(large), "name", "left_anti")
+    return others(segments).unionByName(single), others(kinds).unionByName(first_of_each(single))
+
+
 def _matched(rows: DataFrame, kinds: DataFrame, length: int, shard_words: int) -> DataFrame:
     """For each kind of segment: the runs of its windows that a smaller document has."""
     words = kinds.agg(F.sum(F.col("windows") + length)).first()[0] or 0
@@ -90,7 +112,9 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - step)], values[width - step :]) if width > step else values
 
 
-def _segments(length: int):
+def _segments(length: int, single: np.ndarray | None = None):
+    """Cut texts into segments; or, given names in ``single``, only the segments of these, into single windows."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
@@ -101,18 +125,22 @@ def _segments(length: int):
                 names = window_minima(mix(shingle_hashes(hashes, RUN_WORDS)), length - RUN_WORDS + 1)
                 row = np.repeat(np.arange(part.num_rows), np.diff(offsets))[: len(names)]
                 inside = np.arange(len(names)) + length <= offsets[row + 1]
-                new = np.append(True, (names[1:] != names[:-1]) | (row[1:] != row[:-1])) & inside
+                if single is None:
+                    new = np.append(True, (names[1:] != names[:-1]) | (row[1:] != row[:-1])) & inside
+                else:
+                    new = np.isin(names.view(np.int64), single) & inside
                 starts = np.flatnonzero(new)
                 if not len(starts):
                     continue
                 # Windows that cross the end of a text belong to no segment.
-                windows = np.add.reduceat(inside.astype(np.int64), starts)
+                windows = np.add.reduceat(inside.astype(np.int64), starts) if single is None else np.ones(len(starts), np.int64)
                 up, down = _powers(len(hashes))
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes) * up[:-1])])
                 content = (sums[starts + windows + length - 1] - sums[starts]) * down[starts]
                 ids = part.column("id").to_numpy()[row[starts]]
                 place = (starts - offsets[row[starts]]).astype(np.int32)
-                columns = names[starts].view(np.int64), content.view(np.int64), ids, place, windows.astype(np.int32)
+                name = names[starts] if single is None else content
+                columns = name.view(np.int64), content.view(np.int64), ids, place, windows.astype(np.int32)
                 yield pa.record_batch([pa.array(c) for c in columns], ["name", "content", "id", "start", "windows"])
 
     return cut

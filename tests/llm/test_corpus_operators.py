@@ -76,12 +76,33 @@ def test_similar_documents(docs, texts):
 
 
 def test_repeated_passages(docs, texts):
+    check_passages(docs, texts, 2000)
+
+
+def test_passages_around_a_common_phrase(spark):
+    # Invented texts: all hold one phrase, and some repeat 60 words around it.
+    rng = random.Random(8)
+    make = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    phrase, before, after = make(30), make(15), make(15)
+    texts = {i: f"{make(60)} {phrase} {make(60)}" for i in range(40)}
+    texts |= {i: f"{make(9)} {before} {phrase} {after} {make(9)}" for i in range(40, 50)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = docs.withColumnRenamed("doc_id", "id")
+    _, kinds = repeated_passages._segments_and_kinds(rows, 50, 1000)
+    held = {}
+    for k in kinds.collect():
+        held.setdefault(k["name"], []).append((k["id"], k["windows"] + 50))
+    assert max(sum(n for _, n in group) for group in held.values() if len({i for i, _ in group}) > 1) <= 1000
+    check_passages(docs, texts, 1000)
+
+
+def check_passages(docs, texts, shard_words):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     first = {}
     for i in sorted(words):
         for k in range(len(words[i]) - 49):
             first.setdefault(tuple(words[i][k : k + 50]), i)
-    found = by_id(repeated_passages.remove_repeated_passages(docs, shard_words=2000))
+    found = by_id(repeated_passages.remove_repeated_passages(docs, shard_words=shard_words))
     for i, w in words.items():
         gone = {
             k + j for k in range(len(w) - 49) if first[tuple(w[k : k + 50])] < i for j in range(50)
