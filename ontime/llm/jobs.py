@@ -7,10 +7,24 @@ A folder holds ``documents.parquet`` (doc_id, text, source), ``labels.parquet``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.llm import exact_dedup, licenses, line_dedup, mixing, packing, repeated_passages, shingle_join, toxicity, vector_search, warc
+from ontime.llm import (
+    exact_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    repeated_passages,
+    shingle_join,
+    token_counts,
+    toxicity,
+    vector_search,
+    warc,
+)
 from ontime.llm.durable import saved
 from ontime.sources import workspace
 
@@ -116,3 +130,10 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier line."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of every document in tokens of the byte-level vocabulary in ``TOKENIZER_DIR``, and whether it exceeds 1024."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
