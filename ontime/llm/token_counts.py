@@ -14,6 +14,7 @@ is a hot one.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -86,8 +87,8 @@ def count_tokens(
     )
     pieces = written(counted, "pre-tokens")
 
-    frequent = pieces.where(F.octet_length("token") <= common_bytes).orderBy(F.col("texts").desc(), "token")
-    known = spark.sparkContext.broadcast({r["token"]: r["pieces"] for r in frequent.limit(common).collect()})
+    frequent = _most_frequent(pieces.where(F.octet_length("token") <= common_bytes), common)
+    known = spark.sparkContext.broadcast(dict(map(tuple, frequent.select("token", "pieces").collect())))
 
     schema = StructType([StructField("id", rows.schema["id"].dataType), StructField("token", StringType())])
     for name in ("times", "n_bytes", "n_tokens"):
@@ -104,17 +105,31 @@ def count_tokens(
     )
 
 
-def _distinct(special: str | None, max_tokens: int = 500_000) -> Callable:
+def _most_frequent(pieces: DataFrame, limit: int) -> DataFrame:
+    """The pre-tokens above a number of texts that at most ``limit`` of them reach."""
+    level = F.floor(16 * F.log2("texts"))
+    kept, lowest = 0, None
+    for found, n in sorted(map(tuple, pieces.groupBy(level).count().collect()), reverse=True):
+        kept += n
+        if kept > limit:
+            break
+        lowest = found
+    return pieces.where(F.lit(False) if lowest is None else level >= lowest)
+
+
+def _distinct(special: str | None, max_tokens: int = 100_000) -> Callable:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pattern = re.compile(special) if special else None
         texts: Counter[str] = Counter()
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 20):
                 for text in part.column("text").to_pylist():
                     texts.update(set(pre_tokens(text or "", pattern)))
                 if len(texts) > max_tokens:
-                    yield from _counts(texts)
-                    texts.clear()
+                    # Frequent ones stay, as they would only be sent again and again.
+                    rare = Counter({t: n for t, n in texts.items() if n <= 2})
+                    yield from _counts(rare)
+                    texts = Counter({t: n for t, n in texts.items() if n > 2})
         yield from _counts(texts)
 
     return collect
@@ -131,11 +146,12 @@ def _token_counter(path: str) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            for part in text_slices(batch, "token", 1 << 18):
+            for part in text_slices(batch, "token", 1 << 16):
                 found = tokenizer.encode_batch_fast(part.column("token").to_pylist(), add_special_tokens=False)
                 yield part.append_column("pieces", pa.array([len(e) for e in found], pa.int64()))
 
@@ -149,7 +165,7 @@ def _frequencies(special: str | None, common) -> Callable:
         pattern = re.compile(special) if special else None
         pieces = common.value
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", 1 << 20):
                 sums, rows, tokens, times = [], [], [], []
                 for row, text in enumerate(part.column("text").to_pylist()):
                     total = 0
