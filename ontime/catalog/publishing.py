@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.catalog import batch
+from ontime.plans.amend import backfill
+from ontime.plans.checks import late_rows
+from ontime.plans.prepare import collect_bounds, select_increment
 from ontime.plans.refresh import refresh
+from ontime.plans.states import listed_states
 from ontime.schemas import MARK_SCHEMA
 from ontime.sources import filesystem
 from ontime.sources.csv import read_csv, write_csv
@@ -87,6 +91,18 @@ def second_delivery_refresh_gapless(spark: SparkSession, folder: str) -> DataFra
     return _two_deliveries(spark, folder, "gapless")
 
 
+def late_flight_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Both deliveries, then the second one's late flights added: all six states as one list."""
+    store = SnapshotStore(spark, fresh_folder(spark, "backfill"))
+    flights, update = read_flights(spark, folder), read_flights(spark, folder, "flights_update")
+    first = _run(spark, folder, store, "flights", "gapless")
+    _run(spark, folder, store, "flights_update", "gapless")
+    late = late_rows(update, first.right_bound_date)
+    delivered = select_increment(flights, None, collect_bounds(flights).cutoff)
+    backfill(spark, late, delivered, read_airlines(spark, folder), read_airports(spark, folder), store)
+    return listed_states(store.latest().state)
+
+
 def refresh_rerun_same_input(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored state twice with the same delivery; the airport state after both.
 

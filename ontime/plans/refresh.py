@@ -48,6 +48,7 @@ from ontime.sources.store import (
 MARK_RULES = ("legacy", "gapless")
 
 SUMMARY_DIR = "increment_summary"
+WITHDRAWN_DIR = "withdrawn_summary"
 LATE_DIR = "quarantine/late"
 
 # Reports whose row order is part of the result.
@@ -161,11 +162,16 @@ def publish(
     parallelism: int = 8,
     extras: dict[str, DataFrame] | None = None,
     stream: tuple[str, int, dt.date | None] | None = None,
+    withdrawn: DataFrame | None = None,
+    counted_until: dt.date | None = None,
 ) -> RefreshResult:
     """Stage and commit a snapshot: ``current`` states plus an increment summary.
 
     ``stream`` names the stream batch folded in, if it is one; the progress of
-    all other streams is carried over from the store's newest snapshot.
+    all other streams is carried over from the store's newest snapshot. A
+    delivery that counts every day up to ``counted_until`` makes flights of these
+    days late for all streams, which would count them again. The flights that
+    ``withdrawn`` summarises are taken out of the states.
 
     Writes the summary, the six merged states, the seven reports and any
     ``extras`` (Parquet) into a new version, then the mark, which commits
@@ -176,6 +182,8 @@ def publish(
     streams = {k: tuple(r) for k, r in newest.streams().items()} if newest is not None else {}
     if stream is not None:
         streams[stream[0]] = stream
+    if counted_until is not None:
+        streams = {k: (k, batch, max(late or counted_until, counted_until)) for k, (_, batch, late) in streams.items()}
     extras = dict(extras or {})
     if streams:
         extras[STREAMS_DIR] = spark.createDataFrame(list(streams.values()), STREAMS_SCHEMA).coalesce(1)
@@ -184,11 +192,14 @@ def publish(
         summary_path = f"{path}/{SUMMARY_DIR}"
         summary.write.parquet(summary_path)
         written = spark.read.schema(summary.schema).parquet(summary_path)
+        if withdrawn is not None:
+            withdrawn.write.parquet(f"{path}/{WITHDRAWN_DIR}")
+            withdrawn = spark.read.schema(withdrawn.schema).parquet(f"{path}/{WITHDRAWN_DIR}")
 
         def write_state(name: str) -> Callable[[], None]:
             spec = states.STATES[name]
             old = current.state(name) if current is not None else None
-            return lambda: spec.merge(old, written).write.parquet(f"{path}/{STATE_DIR}/{name}")
+            return lambda: spec.merge(old, written, withdrawn).write.parquet(f"{path}/{STATE_DIR}/{name}")
 
         # Independent jobs run together: the six state writes and the
         # run's flight counts. The two reference lists are only planned here.
@@ -274,13 +285,14 @@ def refresh(
 
     summary = states.increment_summary(clean_flights(flights, mark, bounds.cutoff))
     extras = {LATE_DIR: late_rows(flights, mark).select(*FLIGHT_COLUMN_NAMES)} if keep_late else None
+    new_mark = next_mark(bounds, mark, mark_rule)
     return publish(
         spark,
         store,
         current,
         summary,
         bounds.min_date,
-        next_mark(bounds, mark, mark_rule),
+        new_mark,
         airlines,
         airports,
         n,
@@ -289,6 +301,7 @@ def refresh(
         before_commit,
         parallelism,
         extras,
+        counted_until=new_mark if mark is None or new_mark > mark else None,
     )
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,11 +134,16 @@ class StateSpec:
     keys: tuple[str, ...]
     derive: Callable[[DataFrame], DataFrame]
 
-    def merge(self, old: DataFrame | None, measures: DataFrame) -> DataFrame:
+    def merge(self, old: DataFrame | None, measures: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """``old`` plus what ``measures`` count, less what ``withdrawn`` ones did; keys left with 0 go."""
         new = self.derive(measures)
+        values = ["count"] if self.keys else DELAY_TOTAL_COLUMNS
+        if withdrawn is not None:
+            new = new.unionByName(self.derive(withdrawn).select(*self.keys, *[(-F.col(v)).alias(v) for v in values]))
         if not self.keys:
             return merge_totals(old, new, DELAY_TOTAL_COLUMNS)
-        return merge_counts(old, new, list(self.keys))
+        merged = merge_counts(old, new, list(self.keys))
+        return merged if withdrawn is None else merged.where("count <> 0")
 
 
 # The six states under the dataset names they are published with.
@@ -151,3 +157,22 @@ STATES: dict[str, StateSpec] = {
     "top_DayOfWeek": StateSpec("top_DayOfWeek", ("day_of_week",), weekday_on_time),
     "flights_count": StateSpec("flights_count", (), delay_totals),
 }
+
+
+def listed_states(state: Callable[[str], DataFrame]) -> DataFrame:
+    """All six states as one list: ``state, key_1, key_2, value``, keys as text.
+
+    ``state`` gives a state table by its name. The delay totals have no key; each
+    of their columns becomes a row with its name as ``key_1``.
+    """
+    lists = []
+    for name, spec in STATES.items():
+        table = state(name)
+        if spec.keys:
+            keys = [F.col(k).cast("string") for k in spec.keys] + [F.lit(None).cast("string")]
+            rows = table.select(keys[0].alias("key_1"), keys[1].alias("key_2"), F.col("count").alias("value"))
+        else:
+            pairs = F.array(*[F.struct(F.lit(c).alias("key_1"), F.col(c).alias("value")) for c in DELAY_TOTAL_COLUMNS])
+            rows = table.select(F.inline(pairs)).select("key_1", F.lit(None).cast("string").alias("key_2"), "value")
+        lists.append(rows.select(F.lit(name).alias("state"), "*"))
+    return reduce(DataFrame.unionByName, lists)

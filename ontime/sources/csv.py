@@ -20,12 +20,13 @@ def read_csv(
     sep: str = ",",
     header: bool = True,
     multi_line: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read a file or folder of delimited text with a declared schema.
 
     ``schema`` is a ``StructType`` or a DDL string such as ``"a string, n bigint"``.
     With ``multi_line``, quoted text may hold line breaks; each file is then read
-    by one task, so leave it off for large files.
+    by one task, so leave it off for large files. ``options`` are further ones of Spark's reader.
     """
     return (
         spark.read.schema(schema)
@@ -36,6 +37,7 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
+        .options(**options)
         .csv(path)
     )
 
@@ -58,11 +60,16 @@ def write_csv(
     )
 
 
-def read_flights_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
-    """A flight delivery from delimited text, bound to the fixed 31-column schema."""
+def read_flights_csv(
+    spark: SparkSession, path: str, sep: str = ",", header: bool = True, multi_line: bool = False
+) -> DataFrame:
+    """A flight delivery from delimited text, bound to the fixed 31-column schema.
+
+    Set ``multi_line`` where texts may hold line breaks; without it such a flight comes back as two rows.
+    """
     from ontime.schemas import FLIGHTS_SCHEMA
 
-    return read_csv(spark, path, FLIGHTS_SCHEMA, sep=sep, header=header)
+    return read_csv(spark, path, FLIGHTS_SCHEMA, sep=sep, header=header, multi_line=multi_line)
 
 
 def read_sources(spark: SparkSession, directory: str, sep: str = ",") -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -23,7 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ontime.schemas import DELAY_CAUSES, DELAY_COUNT_COLUMNS, DELAY_TOTAL_COLUMNS, MARK_SCHEMA, RUN_LOG_SCHEMA
+from ontime.operators.merge import merge_counts, merge_totals
+from ontime.schemas import DELAY_CAUSES, DELAY_COUNT_COLUMNS, DELAY_TOTAL_COLUMNS, FLIGHTS_SCHEMA, MARK_SCHEMA, RUN_LOG_SCHEMA
 from ontime.sources import filesystem
 from ontime.sources.csv import read_csv, write_csv
 from ontime.sources.tables import mark_of, read_table
@@ -70,6 +71,10 @@ GIVEN_STATE_TABLES: dict[str, str] = {
 STREAMS_DIR = "streams"
 STREAMS_SCHEMA = "stream_id string, batch_id bigint, late_until date"
 
+#: Flights that a version added to days already counted, and the days whose earlier flights they replace, if any.
+ADDED_DIR = "amendment/flights"
+REPLACED_DIR = "amendment/replaced_days"
+
 
 def state_schema(name: str) -> str:
     """DDL schema of a stored state table."""
@@ -192,6 +197,16 @@ class SnapshotStore:
             return dt.date(1, 1, 1), True
         return snap.mark, False
 
+    def amendments(self) -> list[tuple[DataFrame, dt.date | None, dt.date | None]]:
+        """Every later change to days already counted, oldest first: the flights added, and the days they replace."""
+        out = []
+        for version in self._versions():
+            path = self.version_path(version)
+            if filesystem.exists(self.spark, f"{path}/{ADDED_DIR}") and self.is_committed(version):
+                days = self.spark.read.schema(MARK_SCHEMA).parquet(f"{path}/{REPLACED_DIR}").first()
+                out.append((self.spark.read.schema(FLIGHTS_SCHEMA).parquet(f"{path}/{ADDED_DIR}"), *days))
+        return out
+
     def run_log(self) -> DataFrame:
         return read_csv(self.spark, f"{self.root}/{RUN_LOG_DIR}", RUN_LOG_SCHEMA)
 
@@ -229,21 +244,54 @@ class SnapshotStore:
         return row
 
 
-def import_state(spark: SparkSession, folder: str, store: SnapshotStore) -> Snapshot:
+class TextTables:
+    """Mark and states kept as comma-separated text with a header, as an earlier program left them.
+
+    ``folder`` holds ``collectingDate`` and ``aggoutput/<state>``, each a folder of
+    part files whose columns bind by position. An empty field is NULL and a quoted
+    one an empty string; blanks are kept, counts are 64-bit, and the lines of one
+    key add up. A line that doesn't fit its types raises an error, so that no
+    count is lost unseen. If the mark is missing or wasn't written completely,
+    ``mark`` is None and the store counts as empty.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        path = f"{self.folder}/{MARK_DIR}"
+        marks = self._read(MARK_DIR, MARK_SCHEMA) if filesystem.is_complete(spark, path) else None
+        row = marks.agg(F.min("left_bound_date"), F.max("right_bound_date")).first() if marks is not None else (None, None)
+        self.left_bound_date, self.mark = row
+
+    def _read(self, name: str, schema) -> DataFrame:
+        empty = "\0"  # stands for a quoted empty field, which Spark would otherwise read as NULL
+        table = read_csv(self.spark, f"{self.folder}/{name}", schema, multi_line=True, mode="FAILFAST", emptyValue=empty)
+        return table.replace(empty, "", [name for name, kind in table.dtypes if kind == "string"])
+
+    def state(self, name: str) -> DataFrame:
+        table = self._read(f"{STATE_DIR}/{name}", state_schema(name))
+        keys = [k for k, _ in STATE_KEYS[name]]
+        return merge_counts(None, table, keys) if keys else merge_totals(None, table, DELAY_TOTAL_COLUMNS)
+
+
+def import_state(spark: SparkSession, source: str | StoredTables | TextTables, store: SnapshotStore) -> Snapshot | None:
     """Seed an empty store with the mark and six states of an earlier system.
 
-    ``folder`` holds ``collecting_date`` and the ``agg_*`` tables. They are
-    copied, in stored types, into the store's first version.
+    ``source`` is a folder with the Parquet tables ``collecting_date`` and
+    ``agg_*``, or a :class:`TextTables`. The states are copied, in stored types,
+    into the store's first version. A source without a mark counts as empty:
+    the store then stays empty too, and the next refresh is a first run.
     """
     if store.latest() is not None:
         raise ValueError(f"store {store.root} already holds a snapshot")
+    tables = StoredTables(spark, source) if isinstance(source, str) else source
+    if tables.mark is None:
+        return None
     version, path = store.stage()
     try:
         for name in STATE_KEYS:
-            given_state(spark, folder, name).write.parquet(f"{path}/{STATE_DIR}/{name}")
-        marks = read_table(spark, folder, "collecting_date")
-        row = marks.agg(F.min("left_bound_date").alias("l"), F.max("right_bound_date").alias("r")).first()
-        store.write_mark(path, row["l"], row["r"])
+            tables.state(name).write.parquet(f"{path}/{STATE_DIR}/{name}")
+        store.write_mark(path, tables.left_bound_date, tables.mark)
     except BaseException:
         store.discard(path)
         raise
@@ -257,6 +305,7 @@ __all__ = [
     "Snapshot",
     "SnapshotStore",
     "StoredTables",
+    "TextTables",
     "conform_state",
     "given_state",
     "import_state",

@@ -11,7 +11,8 @@ A stream delivers each row once, so there is no cutoff and no held-back
 day. Rows are late relative to the mark that the store had when the stream
 first started; out-of-order rows after it count. The stored mark itself moves
 to the latest date counted, so a later batch refresh doesn't count these
-flights again.
+flights again. A batch refresh in turn makes all days that it has counted late
+for the store's streams, and each micro-batch looks up that date anew.
 
 Each snapshot records the last batch of every stream that feeds the store. A
 batch replayed after a failure finds itself recorded: it is run for its state
@@ -73,7 +74,11 @@ def start_refresh_stream(
             # Spark requires that the batch's state is computed again.
             touched_batch.write.format("noop").mode("overwrite").save()
             return
-        batch = with_flight_date(new_rows(touched_batch)).persist()
+        late = done["late_until"] if done else mark
+        if not done and current is not None and not current.streams():
+            late = current.mark  # only batch refreshes have moved it since the stream started
+        batch = with_flight_date(new_rows(touched_batch))
+        batch = (batch if late is None else batch.where(F.col(DATE) > F.lit(late))).persist()
         try:
             first, last = batch.agg(F.min(DATE), F.max(DATE)).first()
             if first is None:
@@ -90,7 +95,7 @@ def start_refresh_stream(
                 airports,
                 n,
                 order,
-                stream=(stream_id, batch_id, mark),
+                stream=(stream_id, batch_id, late),
             )
         finally:
             batch.unpersist()

@@ -54,3 +54,13 @@ def test_command_line_refresh_from_csv_sources(spark, tmp_path):
     assert main(["--source", str(source), "--store", store, "--run-date", "2015-02-01"]) == 0
     snap = SnapshotStore(spark, store).latest()
     assert [tuple(r) for r in snap.report("top_airports").collect()][0] == ("Alpha", 7)
+
+
+def test_a_flight_with_a_line_break_stays_one_row(spark, tmp_path):
+    from ontime.schemas import FLIGHTS_SCHEMA
+    from ontime.sources.csv import read_flights_csv, write_csv
+    from tests.fixtures import flight_row
+
+    flights = spark.createDataFrame([flight_row(year=2015, tail_number="N1\n,\"2", day=3)], FLIGHTS_SCHEMA)
+    write_csv(flights, str(tmp_path / "flights"))
+    assert read_flights_csv(spark, str(tmp_path / "flights"), multi_line=True).collect() == flights.collect()

@@ -15,6 +15,7 @@ SLOW = {
     "second_delivery_refresh",
     "second_delivery_refresh_gapless",
     "run_log",
+    "late_flight_backfill",
     "snapshot_publish",
 }
 

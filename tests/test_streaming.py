@@ -160,3 +160,16 @@ def test_daily_windows_keep_their_dates_in_any_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert found[0] == found[1] == found[2] and len(found[0]) > 5
+
+
+def test_a_batch_refresh_between_two_stream_runs_counts_no_flight_twice(spark, tmp_path):
+    from tests.test_amend import counted_afresh, states
+
+    source, names = str(tmp_path / "source"), (golden_airlines(spark), golden_airports(spark))
+    store, flights = SnapshotStore(spark, str(tmp_path / "store")), golden_flights(spark, 16)
+    for wave in (flights.where("day <= 3"), flights.where("day >= 4")):
+        wave.write.mode("append").parquet(source)
+        start_refresh_stream(spark, flight_stream(spark, source), *names, store, str(tmp_path / "ckpt")).awaitTermination()
+        # Counts the days from 4 to 6 January between the waves, and nothing after them.
+        refresh(spark, flights, *names, store)
+    assert states(store) == counted_afresh(spark, tmp_path / "once", flights)
