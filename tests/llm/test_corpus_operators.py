@@ -69,7 +69,7 @@ def test_similar_documents(docs, texts):
             for b in sets:
                 if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) > 0:
                     label[a] = label[b] = min(label[a], label[b])
-    found = by_id(shingle_join.similar_documents(docs, tile_sets=4))  # so small that the families are cut into tiles
+    found = by_id(shingle_join.similar_documents(docs, tile_shingles=100))  # so small that the families are cut into tiles
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {
         i: (len(sets[i]), label[i]) for i in sets
     }
