@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.operators.joins import lookup
-from ontime.plans import checks, reports, states
+from ontime.plans import checks, reports, states, trends
 from ontime.plans.prepare import clean_flights, collect_bounds, with_flight_date
 from ontime.plans.prepare import select_increment as select_rows
 from ontime.plans.prepare import date_bounds as bounds_of
@@ -400,3 +400,12 @@ def advance_mark(spark: SparkSession, folder: str) -> DataFrame:
         gapless.alias("gapless_right_bound_date"),
     )
 
+
+def rankings_last_28_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The five ranked reports over the 28 days up to each flight date."""
+    return trends.recent_rankings(_first_run_clean(spark, folder))
+
+
+def inherited_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure delay per carrier that comes from the aircraft's previous flight."""
+    return trends.inherited_delays(_first_run_clean(spark, folder))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.catalog import batch
+from ontime.plans import trends
 from ontime.plans.amend import backfill
 from ontime.plans.checks import late_rows
 from ontime.plans.prepare import collect_bounds, select_increment
@@ -103,6 +104,13 @@ def late_flight_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return listed_states(store.latest().state)
 
 
+def ranking_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the second delivery changed in each origin's top ten of destinations and carriers."""
+    store = SnapshotStore(spark, fresh_folder(spark, "ranking-changes"))
+    first, second = (_run(spark, folder, store, name, "gapless") for name in ("flights", "flights_update"))
+    return trends.ranking_changes(store.snapshot(first.version), store.snapshot(second.version))
+
+
 def refresh_rerun_same_input(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored state twice with the same delivery; the airport state after both.
 

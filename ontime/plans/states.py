@@ -54,8 +54,8 @@ def _indicator(predicate) -> F.Column:
     return F.when(as_flag(predicate), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def flight_measures(clean: DataFrame) -> DataFrame:
-    """One measure row per clean flight: the four keys and every measure.
+def flight_measures(clean: DataFrame, *more: str) -> DataFrame:
+    """One measure row per clean flight: ``more`` columns, the four keys and every measure.
 
     Measures: 1 (a clean flight), flown, fully on time, departed on time,
     arrived on time (each 0 or 1), the positive arrival delay, the positive
@@ -72,7 +72,7 @@ def flight_measures(clean: DataFrame) -> DataFrame:
     ]
     measures += [positive_part(c).cast("long").alias(c) for c in DELAY_CAUSES]
     measures += [positive_flag(c).cast("long").alias(f"{c}_cnt") for c in DELAY_CAUSES]
-    return clean.select(*SUMMARY_KEYS, *measures)
+    return clean.select(*more, *SUMMARY_KEYS, *measures)
 
 
 def increment_summary(clean: DataFrame) -> DataFrame:

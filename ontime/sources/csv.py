@@ -42,6 +42,13 @@ def read_csv(
     )
 
 
+def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:
+    """As :func:`read_csv` with line breaks in texts, but a quoted empty field is an empty string and not NULL."""
+    empty = "\0"  # stands for it while Spark reads the file
+    table = read_csv(spark, path, schema, multi_line=True, emptyValue=empty, **options)
+    return table.replace(empty, "", [name for name, kind in table.dtypes if kind == "string"])
+
+
 def write_csv(
     df: DataFrame,
     path: str,

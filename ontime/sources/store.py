@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ontime.operators.merge import merge_counts, merge_totals
 from ontime.schemas import DELAY_CAUSES, DELAY_COUNT_COLUMNS, DELAY_TOTAL_COLUMNS, FLIGHTS_SCHEMA, MARK_SCHEMA, RUN_LOG_SCHEMA
 from ontime.sources import filesystem
-from ontime.sources.csv import read_csv, write_csv
+from ontime.sources.csv import read_csv, read_exact_csv, write_csv
 from ontime.sources.tables import mark_of, read_table
 
 MARK_DIR = "collectingDate"
@@ -143,7 +143,7 @@ class Snapshot:
         return self._states[name]
 
     def report(self, name: str) -> DataFrame:
-        return read_csv(self.spark, f"{self.path}/{REPORT_DIR}/{name}", REPORT_SCHEMAS[name], multi_line=True)
+        return read_exact_csv(self.spark, f"{self.path}/{REPORT_DIR}/{name}", REPORT_SCHEMAS[name])
 
     def streams(self) -> dict[str, Row]:
         """By stream id: the last batch folded in, and the date up to which that stream's rows are late."""
@@ -183,13 +183,18 @@ class SnapshotStore:
         """The newest committed snapshot, or None for an empty store."""
         for version in reversed(self._versions()):
             if self.is_committed(version):
-                path = self.version_path(version)
-                row = self.spark.read.schema(MARK_SCHEMA).parquet(f"{path}/{MARK_DIR}").agg(
-                    F.min("left_bound_date").alias("l"), F.max("right_bound_date").alias("r")
-                ).first()
-                return Snapshot(self.spark, path, version, row["l"], row["r"])
+                return self.snapshot(version)
         return None
 
+    def snapshot(self, version: int) -> Snapshot:
+        """A committed version."""
+        if not self.is_committed(version):
+            raise ValueError(f"store {self.root} has no complete version {version}")
+        path = self.version_path(version)
+        marks = self.spark.read.schema(MARK_SCHEMA).parquet(f"{path}/{MARK_DIR}")
+        left, right = marks.agg(F.min("left_bound_date"), F.max("right_bound_date")).first()
+        return Snapshot(self.spark, path, version, left, right)
+
     def read_mark(self) -> tuple[dt.date, bool]:
         """``(mark, first_run)``: the committed mark, or ``(0001-01-01, True)`` if none."""
         snap = self.latest()
@@ -264,9 +269,7 @@ class TextTables:
         self.left_bound_date, self.mark = row
 
     def _read(self, name: str, schema) -> DataFrame:
-        empty = "\0"  # stands for a quoted empty field, which Spark would otherwise read as NULL
-        table = read_csv(self.spark, f"{self.folder}/{name}", schema, multi_line=True, mode="FAILFAST", emptyValue=empty)
-        return table.replace(empty, "", [name for name, kind in table.dtypes if kind == "string"])
+        return read_exact_csv(self.spark, f"{self.folder}/{name}", schema, mode="FAILFAST")
 
     def state(self, name: str) -> DataFrame:
         table = self._read(f"{STATE_DIR}/{name}", state_schema(name))

@@ -16,6 +16,7 @@ SLOW = {
     "second_delivery_refresh_gapless",
     "run_log",
     "late_flight_backfill",
+    "ranking_changes",
     "snapshot_publish",
 }
 
