@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ontime.llm.durable import saved
+from ontime.llm.bit_filter import with_possible
+from ontime.llm.durable import saved, written
 from ontime.llm.fm_index import SequenceIndex
 from ontime.llm.words import mix, shingle_hashes, split_words, text_slices, word_hashes
 
@@ -45,42 +46,51 @@ def remove_repeated_passages(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     segments, kinds = _segments_and_kinds(rows, length, shard_words)
-    shared = kinds.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    found = _matched(rows, saved(kinds.join(shared.select("name"), "name")), length, shard_words)
+    several = kinds.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    found = _matched(rows, saved(kinds.join(several.select("name"), "name")), length, shard_words)
     first = kinds.select("name", "content", "windows", F.col("id").alias("first_id"))
     whole = F.array(F.struct(F.lit(0).alias("from"), F.col("windows").alias("to")))
     runs = F.when(F.col("id") > F.col("first_id"), whole).otherwise(F.col("runs"))
     same = ["name", "content", "windows"]
-    cover = (
+    cover = saved(
         segments.join(first, same)
         .join(found, same, "left")
         .select("id", "start", F.explode(runs).alias("run"))
         .groupBy("id")
-        .agg(F.collect_list(F.struct(F.col("start") + F.col("run.from"), F.col("start") + F.col("run.to"))).alias("runs"))
+        .agg(F.to_json(F.collect_list(F.struct(F.col("start") + F.col("run.from"), F.col("start") + F.col("run.to")))).alias("runs"))
     )
-    kept = rows.join(cover, "id", "left").select("id", "text", F.to_json("runs").alias("runs"))
-    return kept.mapInArrow(_without(length), f"{id_col} long, n_words long, n_removed long, kept string")
+    # Texts that lose nothing are not shuffled.
+    texts = with_possible(rows, cover, "id")
+    touched = texts.where("possible").join(cover, "id", "left").select("id", "text", "runs")
+    others = texts.where("NOT possible").select("id", "text", F.lit(None).cast("string").alias("runs"))
+    return touched.unionByName(others).mapInArrow(_without(length), f"{id_col} long, n_words long, n_removed long, kept string")
 
 
 def _segments_and_kinds(rows: DataFrame, length: int, shard_words: int) -> tuple[DataFrame, DataFrame]:
-    """All segments, and the first of those with the same words; documents share at most ``shard_words`` words of one name."""
+    """The segments whose name several documents have, and the first of those with the same words.
 
-    def first_of_each(segments: DataFrame) -> DataFrame:
+    Documents share at most ``shard_words`` words of one name.
+    """
+
+    def shared(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+        segments = written(segments, "segments")
+        ids = segments.groupBy("name").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        names = saved(ids.where("low < high").select("name"))
+        held = saved(with_possible(segments, names, "name").where("possible").drop("possible").join(names, "name"))
         # Of segments with the same words, the first stands for all; later documents repeat the whole of it.
-        kinds = segments.groupBy("name", "content", "windows").agg(F.min(F.struct("id", "start")).alias("first"))
-        return saved(kinds.select("name", "content", "windows", "first.id", "first.start"))
+        kinds = held.groupBy("name", "content", "windows").agg(F.min(F.struct("id", "start")).alias("first"))
+        return held, saved(kinds.select("name", "content", "windows", "first.id", "first.start"))
 
-    segments = saved(rows.mapInArrow(_segments(length), _SEGMENT))
-    kinds = first_of_each(segments)
+    segments, kinds = shared(rows.mapInArrow(_segments(length), _SEGMENT))
     words = F.sum(F.col("windows").cast("long") + length)
     sizes = kinds.groupBy("name").agg(words.alias("words"), F.min("id").alias("low"), F.max("id").alias("high"))
     large = saved(sizes.where((F.col("low") < F.col("high")) & (F.col("words") > shard_words)).select("name"))
     names = np.array([r["name"] for r in large.collect()], np.int64)
     if not len(names):
         return segments, kinds
-    single = saved(rows.mapInArrow(_segments(length, names), _SEGMENT))
     others = lambda df: df.join(F.broadcast(large), "name", "left_anti")
-    return others(segments).unionByName(single), others(kinds).unionByName(first_of_each(single))
+    single, single_kinds = shared(rows.mapInArrow(_segments(length, names), _SEGMENT))
+    return others(segments).unionByName(single), others(kinds).unionByName(single_kinds)
 
 
 def _matched(rows: DataFrame, kinds: DataFrame, length: int, shard_words: int) -> DataFrame:
@@ -88,7 +98,9 @@ def _matched(rows: DataFrame, kinds: DataFrame, length: int, shard_words: int) -
     words = kinds.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     shards = -(-words // shard_words) or 1
     wanted = kinds.groupBy("id").agg(F.to_json(F.collect_list(F.struct("name", "content", "start", "windows"))).alias("wanted"))
-    texts = rows.join(wanted, "id").mapInArrow(_cut(length), f"{_SEGMENT}, words binary")
+    wanted = saved(wanted)
+    texts = with_possible(rows, wanted, "id").where("possible").join(wanted, "id").select("id", "text", "wanted")
+    texts = texts.mapInArrow(_cut(length), f"{_SEGMENT}, words binary")
     matched = texts.groupBy(F.pmod(F.xxhash64("name"), F.lit(shards)).alias("shard")).applyInPandas(
         _searcher(length), "name long, content long, windows int, runs array<struct<from: int, to: int>>"
     )
