@@ -20,12 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ontime.llm.bit_filter import with_possible
 from ontime.llm.durable import broadcast_if_small, saved, written
-from ontime.llm.shingle_join import COUNTERS, prefix_length, common_shingles, set_names, shingle_sets
-from ontime.llm.words import mix, text_slices
+from ontime.llm.shingle_join import COUNTERS, common_shingles, prefix_length, shingle_sets
+from ontime.llm.words import mix, shingle_hashes, split_words, text_slices, word_hashes
 
 _LINE = "id long, line int, node long, n int, low long, high long, firsts array<int>"
-_ENTRY = "cell long, word int, place int, n int, node long, low long, high long"
+# An entry has no name of its set: size and sketch tell nearly all sets apart, and each entry is shuffled.
+_ENTRY = "cell long, word int, place int, n int, low long, high long"
+_SKETCH = ["n", "low", "high"]
+_WORDS = "id long, line int, node long, n int, low long, high long, words binary"
 #: Entries of first words that one task compares at a time.
 _CELL_ENTRIES = 1 << 16
 
@@ -67,25 +71,30 @@ def drop_repeated_lines(
         .groupBy("id")
         .agg(F.collect_list("line").alias("gone"))
     )
+    gone = saved(gone)
+    # Texts that lose no line are not shuffled.
+    texts = with_possible(rows, gone, "id")
+    touched = texts.where("possible").join(gone, "id", "left").select("id", "text", "gone")
+    others = texts.where("NOT possible").select("id", "text", F.lit(None).cast("array<int>").alias("gone"))
     every = F.split("text", "\n")
-    stays = F.filter(every, lambda _, k: ~F.array_contains(F.coalesce("gone", F.array().cast("array<int>")), k))
-    return rows.join(gone, "id", "left").select(
+    stays = F.filter(every, lambda _, k: ~F.array_contains("gone", k))
+    return touched.unionByName(others).select(
         F.col("id").alias(id_col),
         F.coalesce(F.size(every), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-        F.array_join(stays, "\n").alias("text"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias("text"),
     )
 
 
 def _with_earlier_partner(rows: DataFrame, kinds: DataFrame, percent: int, tile_lines: int) -> DataFrame:
     """The ``node`` of each set of words that is similar to the set of an earlier line."""
-    entries = kinds.select("node", "n", "low", "high", F.posexplode("firsts").alias("place", "word"))
+    entries = kinds.select(*_SKETCH, F.posexplode("firsts").alias("place", "word"))
     sharing = entries.groupBy("word").agg(F.count("*").alias("lines"))
     crowded = saved(sharing.where(F.col("lines") > tile_lines).select("word", F.ceil(F.col("lines") / tile_lines).alias("tiles")))
     bins = (kinds.agg(F.sum(F.size("firsts"))).first()[0] or 0) // _CELL_ENTRIES + 1
     # Rare words share a cell; for a crowded one, each pair of its tiles is a cell.
     tiles = F.coalesce("tiles", F.lit(1))
-    tile = F.pmod(F.xxhash64("node"), tiles)
+    tile = F.pmod(F.xxhash64(*_SKETCH), tiles)
     cells = (
         entries.join(broadcast_if_small(crowded), "word", "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
@@ -95,17 +104,19 @@ def _with_earlier_partner(rows: DataFrame, kinds: DataFrame, percent: int, tile_
                 F.xxhash64("word", F.least(tile, "other"), F.greatest(tile, "other"))
             ),
         )
-        .select("cell", "word", "place", "n", "node", "low", "high")
+        .select("cell", "word", "place", *_SKETCH)
     )
     able = saved(cells.groupBy("cell").applyInPandas(_partnered(percent), _ENTRY))
-    wanted = saved(able.select("node").distinct().join(kinds.select("node", "first.*"), "node"))
+    sketches = broadcast_if_small(saved(able.select(*_SKETCH).distinct()))
+    wanted = saved(kinds.select("first.*", "node", *_SKETCH).join(sketches, _SKETCH).select("id", "line", "node", *_SKETCH))
     texts = (
-        rows.join(broadcast_if_small(wanted.select("id").distinct()), "id", "left_semi")
+        with_possible(rows, wanted, "id")
+        .where("possible")
         .select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .join(broadcast_if_small(wanted), ["id", "line"])
     )
-    sets = texts.select("id", "line", "node", "text").mapInArrow(_word_sets, "id long, line int, node long, words binary")
-    return able.join(sets, "node").groupBy("cell").applyInPandas(_later(percent), "node long").distinct()
+    sets = texts.select("id", "line", "node", *_SKETCH, "text").mapInArrow(_word_sets, _WORDS)
+    return able.join(sets, _SKETCH).groupBy("cell").applyInPandas(_later(percent), "node long").distinct()
 
 
 def _lines(percent: int, counters):
@@ -121,25 +132,33 @@ def _lines(percent: int, counters):
                 counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
                 ids = np.repeat(part.column("id").to_numpy(), counts)
                 place = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts, counts)
-                rows, values = shingle_sets(lists.flatten(), 1)
-                nodes, sizes = set_names(rows, values, len(ids))
-                kept = sizes > 0
-                if not kept.any():
+                words, offsets = split_words(pc.ascii_lower(lists.flatten()))
+                if not len(words):
                     continue
-                starts = np.cumsum(sizes) - sizes
-                mixed = mix(values)
+                coded = words.dictionary_encode()
+                values = shingle_hashes(word_hashes(coded.dictionary), 1)
+                # Number the words by rarity: one sort then puts each line's words in order and repeats side by side.
+                order = np.lexsort((mix(values), counters.value[(values % np.uint64(COUNTERS)).astype(np.int64)]))
+                number = np.empty(len(order), np.int64)
+                number[order] = np.arange(len(order))
+                spots = np.repeat(np.arange(len(ids)), np.diff(offsets)) * len(order)
+                spots += number[coded.indices.to_numpy(zero_copy_only=False)]
+                spots.sort()
+                rows, numbers = np.divmod(spots[np.append(True, spots[1:] != spots[:-1])], len(order))
+                sizes = np.bincount(rows, minlength=len(ids))
+                kept, starts = sizes > 0, np.cumsum(sizes) - sizes
+                mixed = mix(values)[order][numbers]
+                nodes = mix(np.add.reduceat(mixed, starts[kept]) + sizes[kept].astype(np.uint64)).view(np.int64)
                 bit = np.uint64(1) << (mixed & np.uint64(63))
                 upper = (mixed >> np.uint64(6)) & np.uint64(1) == 1
                 sketch = [np.bitwise_xor.reduceat(np.where(h, bit, np.uint64(0)), starts[kept]) for h in (~upper, upper)]
                 # Sets so small that only an equal one is similar need no first words.
                 alone = (sizes * 100 // percent == sizes) & (-(-sizes * percent // 100) == sizes)
                 length = np.where(alone, 0, prefix_length(sizes, percent))
-                common = counters.value[(values % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((mixed, common, rows))
-                firsts = order[np.arange(len(order)) - starts[rows] < length[rows]]
-                words = (values[firsts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                firsts = numbers[np.arange(len(rows)) - starts[rows] < length[rows]]
+                words = (values[order][firsts] >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 offsets = pa.array(np.append(0, np.cumsum(length[kept])), pa.int32())
-                columns = [pa.array(ids[kept]), pa.array(place[kept], pa.int32()), pa.array(nodes[kept])]
+                columns = [pa.array(ids[kept]), pa.array(place[kept], pa.int32()), pa.array(nodes)]
                 columns += [pa.array(sizes[kept], pa.int32()), *(pa.array(s.view(np.int64)) for s in sketch)]
                 columns.append(pa.ListArray.from_arrays(offsets, pa.array(words)))
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "node", "n", "low", "high", "firsts"])
@@ -153,7 +172,8 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, values = shingle_sets(part.column("text"), 1)
             ends = np.cumsum(np.bincount(rows, minlength=part.num_rows))
             words = pa.array([x.tobytes() for x in np.split(values, ends[:-1])], pa.binary())
-            yield pa.record_batch([*(part.column(c) for c in ("id", "line", "node")), words], ["id", "line", "node", "words"])
+            names = ["id", "line", "node", *_SKETCH]
+            yield pa.record_batch([*(part.column(c) for c in names), words], [*names, "words"])
 
 
 def _near_pairs(cell: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -177,11 +197,11 @@ def _partnered(percent: int):
     """The entries of a cell that have a partner."""
 
     def find(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values(["word", "n", "node"], ignore_index=True)
+        cell = cell.sort_values(["word", "n", "low"], ignore_index=True)
         found = np.zeros(len(cell), bool)
         for a, b in _near_pairs(cell, percent):
             found[a] = found[b] = True
-        return cell[found]
+        return cell[found].drop_duplicates()
 
     return find
 
@@ -199,7 +219,7 @@ def _later(percent: int):
         for a, b in _near_pairs(cell, percent):
             x, y = own[a], own[b]
             x, y = np.where(age[x] < age[y], x, y), np.where(age[x] < age[y], y, x)
-            still = ~late[y]
+            still = ~late[y] & (x != y)
             for earlier, later in zip(x[still].tolist(), y[still].tolist()):
                 both = len(words[earlier] & words[later])
                 if 100 * both >= percent * (len(words[earlier]) + len(words[later]) - both):
