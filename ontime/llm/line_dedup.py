@@ -26,10 +26,13 @@ from ontime.llm.shingle_join import COUNTERS, common_shingles, prefix_length, sh
 from ontime.llm.words import mix, shingle_hashes, split_words, text_slices, word_hashes
 
 _LINE = "id long, line int, node long, n int, low long, high long, firsts array<int>"
-# An entry has no name of its set: size and sketch tell nearly all sets apart, and each entry is shuffled.
-_ENTRY = "cell long, word int, place int, n int, low long, high long"
+# All entries are shuffled, so they are narrow: one number holds the word and the size of its set,
+# and nothing names the set, as size and sketch tell nearly all sets apart.
+_ENTRY = "cell long, word_n long, place int, low long, high long"
 _SKETCH = ["n", "low", "high"]
 _WORDS = "id long, line int, node long, n int, low long, high long, words binary"
+#: Bytes kept of each word's hash to verify similarities.
+_WORD_BYTES = 5
 #: Entries of first words that one task compares at a time.
 _CELL_ENTRIES = 1 << 16
 
@@ -104,9 +107,10 @@ def _with_earlier_partner(rows: DataFrame, kinds: DataFrame, percent: int, tile_
                 F.xxhash64("word", F.least(tile, "other"), F.greatest(tile, "other"))
             ),
         )
-        .select("cell", "word", "place", *_SKETCH)
+        .select("cell", (F.shiftleft(F.col("word").cast("long"), 32) + F.col("n")).alias("word_n"), "place", "low", "high")
     )
     able = saved(cells.groupBy("cell").applyInPandas(_partnered(percent), _ENTRY))
+    able = able.withColumn("n", F.col("word_n").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))
     sketches = broadcast_if_small(saved(able.select(*_SKETCH).distinct()))
     wanted = saved(kinds.select("first.*", "node", *_SKETCH).join(sketches, _SKETCH).select("id", "line", "node", *_SKETCH))
     texts = (
@@ -116,7 +120,7 @@ def _with_earlier_partner(rows: DataFrame, kinds: DataFrame, percent: int, tile_
         .join(broadcast_if_small(wanted), ["id", "line"])
     )
     sets = texts.select("id", "line", "node", *_SKETCH, "text").mapInArrow(_word_sets, _WORDS)
-    return able.join(sets, _SKETCH).groupBy("cell").applyInPandas(_later(percent), "node long").distinct()
+    return able.join(sets, _SKETCH).drop("n").groupBy("cell").applyInPandas(_later(percent), "node long").distinct()
 
 
 def _lines(percent: int, counters):
@@ -171,16 +175,18 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch, "text"):
             rows, values = shingle_sets(part.column("text"), 1)
             ends = np.cumsum(np.bincount(rows, minlength=part.num_rows))
-            words = pa.array([x.tobytes() for x in np.split(values, ends[:-1])], pa.binary())
+            short = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
+            words = pa.array([x.tobytes() for x in np.split(short, ends[:-1])], pa.binary())
             names = ["id", "line", "node", *_SKETCH]
             yield pa.record_batch([*(part.column(c) for c in names), words], [*names, "words"])
 
 
 def _near_pairs(cell: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of the pairs that pass all filters, in a cell sorted by word and size; near neighbours come first."""
-    word, n, place = (cell[c].to_numpy() for c in ("word", "n", "place"))
+    word_n, place = cell["word_n"].to_numpy(), cell["place"].to_numpy()
+    word, n = word_n >> 32, word_n & 0xFFFFFFFF
     low, high = (np.ascontiguousarray(cell[c].to_numpy()).view(np.uint64) for c in ("low", "high"))
-    n, a, step = n.astype(np.int64), np.arange(len(cell)), 0
+    a, step = np.arange(len(cell)), 0
     while len(a):
         step += 1
         a = a[a + step < len(word)]
@@ -197,7 +203,7 @@ def _partnered(percent: int):
     """The entries of a cell that have a partner."""
 
     def find(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values(["word", "n", "low"], ignore_index=True)
+        cell = cell.sort_values(["word_n", "low"], ignore_index=True)
         found = np.zeros(len(cell), bool)
         for a, b in _near_pairs(cell, percent):
             found[a] = found[b] = True
@@ -210,9 +216,9 @@ def _later(percent: int):
     """The sets of a cell that are similar to an earlier line's."""
 
     def find(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values(["word", "n", "node"], ignore_index=True)
+        cell = cell.sort_values(["word_n", "node"], ignore_index=True)
         nodes, first, own = np.unique(cell["node"].to_numpy(), return_index=True, return_inverse=True)
-        words = [frozenset(np.frombuffer(w, np.uint64).tolist()) for w in cell["words"].iloc[first]]
+        words = [frozenset(np.frombuffer(w, f"V{_WORD_BYTES}").tolist()) for w in cell["words"].iloc[first]]
         age = np.empty(len(nodes), np.int64)
         age[np.lexsort((cell["line"].to_numpy()[first], cell["id"].to_numpy()[first]))] = np.arange(len(nodes))
         late = np.zeros(len(nodes), bool)
