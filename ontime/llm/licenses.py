@@ -21,16 +21,25 @@ from pyspark.sql import functions as F
 
 from ontime.llm.words import mix, split_words, text_slices, word_hashes
 
+
+
+def _granted(name: str) -> list[str]:
+    """Wordings that grant a licence by a name that alone may mean something else."""
+    verbs = ["licensed", "released", "distributed", "available", "published"]
+    return [f"{verb} under {article}{name}" for verb in verbs for article in ("", "the ")]
+
+
 #: Wordings by which texts state each licence: names, short forms, identifiers and standard headers.
 #: All are lower case without punctuation, as texts are when they are compared.
 NOTICES = {
     "apache": [
         "apache license", "apache license version 2 0", "apache software license", "apache 2 0", "apache v2", "apache 2 license",
-        "under apache", "license identifier apache", "mit or apache", "mit and apache", "mit apache",
+        "license identifier apache", "licensed mit or apache", "licensed apache or mit", *_granted("apache"),
     ],
     "bsd": [
-        "bsd license", "bsd licensed", "bsd style license", "bsd 3 clause", "bsd 2 clause", "3 clause bsd license", "under the bsd",
+        "bsd license", "bsd licensed", "bsd style license", "bsd 3 clause", "bsd 2 clause", "3 clause bsd license", *_granted("bsd"),
         "license identifier bsd", "redistribution and use in source and binary forms",
+        "redistributions of source code must retain the above copyright notice",
     ],
     "cc-by": [
         "cc by 4", "cc by 3", "cc by 2", "cc by license", "creative commons attribution",
@@ -60,15 +69,28 @@ NOTICES = {
         "gnu library general public license", "lgpl", "lgplv2", "lgplv3", "gnu lgpl",
     ],
     "mit": [
-        "mit license", "mit licensed", "mit style license", "expat license", "under mit", "under the mit", "licenses mit",
-        "license identifier mit", "mit or apache", "mit and apache", "mit apache", "apache 2 0 or mit", "apache or mit", "apache and mit",
-        "apache 2 0 and mit", "mit or gpl", "gpl or mit", "mit or bsd", "bsd or mit",
+        "mit license", "mit licensed", "mit style license", "expat license", "licenses mit", "license identifier mit",
+        "mit or apache 2", "mit and apache 2", "mit apache 2", "2 0 or mit", "2 0 and mit", "licensed mit or apache",
+        "licensed apache or mit", "mit or gpl", "gpl or mit", *_granted("mit"),
+        "software is provided as is without warranty of any kind express or implied",
         "permission is hereby granted free of charge to any person obtaining a copy",
     ],
     "mpl": [
         "mozilla public license", "mozilla public license version 2 0", "mpl 2 0", "mpl 1 1", "mpl license", "under the mpl", "mozilla org mpl",
         "license identifier mpl",
     ],
+    "isc": [
+        "isc license", "isc licensed", "license identifier isc", *_granted("isc"),
+        "permission to use copy modify and distribute this software for any purpose",
+    ],
+    "cc0": ["cc0", "cc0 1 0", "creative commons zero", "publicdomain zero 1"],
+    "unlicense": [
+        "the unlicense", "license identifier unlicense", "unlicense org",
+        "this is free and unencumbered software released into the public domain",
+    ],
+    "epl": ["eclipse public license", "epl 1 0", "epl 2 0", "license identifier epl"],
+    "boost": ["boost software license", "bsl 1 0", "license identifier bsl"],
+    "artistic": ["artistic license 2 0", "perl artistic license", "license identifier artistic", "under the artistic license"],
 }
 FAMILIES = list(NOTICES)
 #: Families whose names contain one another's are kin. The regression learns kins, and the notices tell their
@@ -77,7 +99,8 @@ _KINS, _KIN = np.unique(["cc" if f.startswith("cc-") else "gpl" if f.endswith("g
 _OPENINGS = ["", "", "licensed under", "licensed under the", "released under the", "this work is licensed under the",
              "distributed under the terms of the", "this file is covered by the", "spdx license identifier", "see the"]
 _PLAIN = ["license", "the license", "licensed driver", "a driver with a license", "public license plate", "version 2 0", "released in version 3",
-          "under the terms of the contract", "the general public", "apache helicopters", "students of mit", "creative work", ""]
+          "under the terms of the contract", "the general public", "apache helicopters", "students of mit", "creative work",
+          "she studied under the mit professor", "students from mit and apache pilots met", "with artistic license", "a solar eclipse", ""]
 BUCKETS = 1 << 16
 WINDOW_WORDS = 20  # windows overlap by half
 

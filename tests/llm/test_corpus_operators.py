@@ -233,6 +233,31 @@ def test_usual_license_notices(spark):
     assert found_families(spark, ["Sold to the Mozilla\n\nPublic license plates."]) == [[]]
 
 
+def test_names_without_a_license(spark):
+    texts = [
+        "She studied under the MIT professor for three years.",
+        "Students from MIT and Apache helicopter pilots met.",
+        "The director took artistic license with the story.",
+    ]
+    assert found_families(spark, texts) == [[], [], []]
+
+
+def test_further_license_families(spark):
+    texts = {
+        "Released under the ISC License.": ["isc"],
+        "SPDX-License-Identifier: CC0-1.0": ["cc0"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Eclipse Public License - v 2.0": ["epl"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "Redistributions of source code must retain the above copyright notice": ["bsd"],
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED': ["mit"],
+        "Licensed under Apache 2.0 or BSD 3-clause": ["apache", "bsd"],
+        "Dual-licensed under MIT or Apache-2.0": ["apache", "mit"],
+        "Available under MIT": ["mit"],
+    }
+    assert found_families(spark, texts) == list(texts.values())
+
+
 def test_license_notices_in_long_paragraphs(spark):
     # Invented words around the notices.
     rng = random.Random(4)
