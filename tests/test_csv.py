@@ -64,3 +64,12 @@ def test_a_flight_with_a_line_break_stays_one_row(spark, tmp_path):
     flights = spark.createDataFrame([flight_row(year=2015, tail_number="N1\n,\"2", day=3)], FLIGHTS_SCHEMA)
     write_csv(flights, str(tmp_path / "flights"))
     assert read_flights_csv(spark, str(tmp_path / "flights"), multi_line=True).collect() == flights.collect()
+
+
+def test_large_tables_become_several_files(spark, scratch):
+    # Texts with line breaks: each file is read by one task, so no file may grow with the table.
+    rows = spark.range(5).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
+    write_csv(rows, f"{scratch}/t", rows_per_file=2)
+    back = read_csv(spark, f"{scratch}/t", "id bigint, text string", multi_line=True)
+    assert len(back.inputFiles()) == 3
+    assert sorted(map(tuple, back.collect())) == [(i, f"a\n{i}") for i in range(5)]
