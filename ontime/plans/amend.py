@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ontime.functions.dates import flight_date
+from ontime.functions.packed_rows import PACKED, pack_flight, unpack_flights
 from ontime.functions.predicates import usable_code
 from ontime.plans.prepare import DATE, month_at_least, month_at_most, with_flight_date
 from ontime.plans.refresh import RefreshResult, publish
@@ -49,8 +50,9 @@ def not_among(flights: DataFrame, counted: DataFrame) -> DataFrame:
 
     Both sides are grouped together, so many copies of one row combine before the shuffle.
     """
-    both = flights.withColumn("known", F.lit(0)).unionByName(counted.withColumn("known", F.lit(1)))
-    return both.groupBy(*FLIGHT_COLUMN_NAMES).agg(F.max("known").alias("known")).where("known = 0").drop("known")
+    new, old = (rows.select(*pack_flight(), F.lit(known).alias("known")) for known, rows in enumerate((flights, counted)))
+    both = new.unionByName(old).groupBy(*PACKED).agg(F.max("known").alias("known"))
+    return unpack_flights(both.where("known = 0").drop("known"))
 
 
 def backfill(

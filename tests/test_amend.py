@@ -88,3 +88,13 @@ def test_only_counted_days_can_change(spark, tmp_path, counted):
         replace_days(spark, delivered, dt.date(2015, 1, 5), dt.date(2015, 1, 7), delivered, *names, store)
     with pytest.raises(ValueError):
         backfill(spark, delivered, delivered, *names, SnapshotStore(spark, str(tmp_path / "empty")))
+
+
+def test_late_flights_are_compared_as_packed_rows(spark):
+    from ontime.plans.amend import not_among
+
+    flights = golden_flights(spark, 16)
+    assert not_among(flights, flights.where("day > 1")).where("day > 1").isEmpty()
+    plan = not_among(flights, flights)._jdf.queryExecution().executedPlan().toString()
+    exchange = plan[plan.index("Exchange hashpartitioning(") :].split("\n")[0]
+    assert "numbers" in exchange and "weather_delay" not in exchange
