@@ -29,3 +29,14 @@ def test_the_distinct_and_the_stream_state_group_by_packed_rows(spark):
     plan = clean_flights(flights, None, dt.date(2021, 1, 1))._jdf.queryExecution().executedPlan().toString()
     exchange = plan[plan.index("Exchange hashpartitioning(") :].split("\n")[0]
     assert "numbers" in exchange and "weather_delay" not in exchange
+
+
+def test_digests_differ_where_rows_do(spark):
+    from ontime.functions.packed_rows import flight_digest
+
+    # Made-up texts with the characters that divide the columns, blanks and NULL.
+    texts = [None, "", " ", "\x1d", "\x1e", "\x1f", "\x1e1", "a\x1fb", "a", "1"]
+    rows = [flight_row(flight_number=a, tail_number=b, airline=c, year=y) for a in texts for b in texts for c in texts for y in (None, 1)]
+    digests = spark.createDataFrame(rows + rows, FLIGHTS_SCHEMA).select(flight_digest().alias("digest"))
+    assert digests.distinct().count() == len(rows)
+    assert {len(r.digest) for r in digests.limit(5).collect()} == {32}

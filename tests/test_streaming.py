@@ -58,6 +58,15 @@ def test_weekday_and_totals_streams(spark, tmp_path):
     assert (totals.total_delay, totals.air_system_delay) == (100, 30)
 
 
+def test_a_state_remembers_only_what_it_counts(spark, tmp_path):
+    golden_flights(spark, 16).write.parquet(str(tmp_path / "source"))
+    stream = flight_stream(spark, str(tmp_path / "source"))
+    query = start_state(stream, None, "weekday_on_time", str(tmp_path / "state"), str(tmp_path / "ckpt"))
+    query.awaitTermination()
+    held = [s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"]]
+    assert sum(held) == 10
+
+
 def test_refresh_stream_folds_each_batch_once(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "store"))
     ckpt = str(tmp_path / "ckpt")
