@@ -78,9 +78,11 @@ def start_refresh_stream(
         if not done and current is not None and not current.streams():
             late = current.mark  # only batch refreshes have moved it since the stream started
         batch = with_flight_date(new_rows(touched_batch))
-        batch = (batch if late is None else batch.where(F.col(DATE) > F.lit(late))).persist()
+        batch = batch if late is None else batch.where(F.col(DATE) > F.lit(late))
+        # Only the sums are held for the jobs below; they are far fewer than the flights.
+        summary = increment_summary(batch, DATE).persist()
         try:
-            first, last = batch.agg(F.min(DATE), F.max(DATE)).first()
+            first, last = summary.agg(F.min(f"first_{DATE}"), F.max(f"last_{DATE}")).first()
             if first is None:
                 return
             left, right = (current.left_bound_date, current.mark) if current is not None else (None, None)
@@ -88,7 +90,7 @@ def start_refresh_stream(
                 spark,
                 store,
                 current,
-                increment_summary(batch),
+                summary.drop(f"first_{DATE}", f"last_{DATE}"),
                 min(first, left or first),
                 max(last, right or last),
                 airlines,
@@ -98,7 +100,7 @@ def start_refresh_stream(
                 stream=(stream_id, batch_id, late),
             )
         finally:
-            batch.unpersist()
+            summary.unpersist()
 
     writer = touched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(fold)
     writer = writer.trigger(availableNow=True) if available_now else writer

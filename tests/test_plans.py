@@ -54,3 +54,17 @@ def test_clean_flights_shuffle_once_for_the_distinct(spark):
 def test_no_python_in_plans(spark, name):
     plan = planned(getattr(batch, name)(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_the_summary_holds_the_dates_of_its_flights(spark):
+    from ontime.plans.prepare import DATE, with_flight_date
+    from ontime.plans.states import increment_summary
+    from ontime.schemas import FLIGHTS_SCHEMA
+    from tests.fixtures import flight_row
+
+    rows = [flight_row(year=2020, month=5, day=d, airline=a) for d, a in ((3, "QQ"), (9, "QQ"), (1, "ZZ"))]
+    flights = with_flight_date(spark.createDataFrame(rows, FLIGHTS_SCHEMA))
+    summary = increment_summary(flights, DATE)
+    found = {(r.airline, r.first_full_date.day, r.last_full_date.day, r.clean_flights) for r in summary.collect()}
+    assert found == {("QQ", 3, 9, 2), ("ZZ", 1, 1, 1)}
+    assert summary.drop("first_full_date", "last_full_date").columns == increment_summary(flights).columns
