@@ -40,3 +40,24 @@ def test_digests_differ_where_rows_do(spark):
     digests = spark.createDataFrame(rows + rows, FLIGHTS_SCHEMA).select(flight_digest().alias("digest"))
     assert digests.distinct().count() == len(rows)
     assert {len(r.digest) for r in digests.limit(5).collect()} == {32}
+
+
+def test_keys_differ_where_rows_do(spark):
+    from ontime.functions.packed_rows import flight_key
+
+    # Made-up texts and numbers that change places with NULL and with each other.
+    texts, numbers = [None, "", " ", "a", "ab", "b", "0", "1"], [None, 0, 1, -1, 42]
+    rows = [
+        flight_row(flight_number=a, tail_number=b, airline=c, year=y, month=m)
+        for a in texts for b in texts for c in texts for y in numbers for m in numbers
+    ]
+    keys = spark.createDataFrame(rows + rows, FLIGHTS_SCHEMA).select(*flight_key())
+    assert [keys.distinct().count(), keys.select("key_1").distinct().count()] == [len(rows)] * 2
+
+
+def test_a_stream_knows_counted_flights_by_two_numbers(spark):
+    from ontime.streaming.flights import first_sightings
+
+    flights = spark.createDataFrame([flight_row(year=2020)], FLIGHTS_SCHEMA)
+    known = first_sightings(flights, counted=["day_of_week"]).columns
+    assert known == ["key_1", "key_2", "day_of_week", "first_seen", "last_seen"]
