@@ -71,3 +71,19 @@ def test_ranking_changes_between_two_snapshots(spark, tmp_path):
         ("top_destination_airport", "A", "", None, 3),
         ("topAirCarry", "A", "", None, 2),
     }
+
+
+def test_only_flights_with_different_rows_are_compared_in_full(spark):
+    from ontime.plans.checks import conflicting_flight_records, possible_conflicts
+    from ontime.plans.prepare import with_flight_date
+
+    rows = [leg(d, 900, "A", "B", flight_number=str(n)) for d in range(1, 29) for n in range(20)]
+    rows += rows + [leg(3, 900, "A", "B", flight_number="7", late=4), leg(4, 900, "A", "B"), leg(4, 900, "A", "B", tail=None)]
+    given = flights(spark, *rows)
+    suspects = possible_conflicts(given)
+    assert suspects.columns == given.columns
+    assert suspects.count() < 10
+    found = conflicting_flight_records(with_flight_date(suspects.drop("full_date").distinct()))
+    assert {(r.full_date.day, r.flight_number, r.records, *r.differing_columns) for r in found.collect()} == {
+        (3, "7", 2, "departure_delay"), (4, None, 2, "tail_number"),
+    }
