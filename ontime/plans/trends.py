@@ -21,6 +21,11 @@ RANKED = [
     ("top_DayOfWeek", "day_of_week", None, "arrived_on_time"),
 ]
 DAY_MINUTES = 24 * 60
+# Columns of a clean flight that delays are followed by.
+LINKED_COLUMNS = [
+    DATE, "tail_number", "scheduled_airport", "cancelled", "airline", "origin_airport", "destination_airport",
+    "departure_delay", "arrival_delay", "late_aircraft_delay",
+]
 
 
 def recent_rankings(clean: DataFrame, days: int = 28, n: int = 10, dates: DataFrame | None = None) -> DataFrame:
@@ -70,23 +75,22 @@ def inherited_delays(clean: DataFrame) -> DataFrame:
     ``inherited_minutes`` (the smaller of the previous arrival's and the own
     departure's delay) and ``reported_minutes`` (late-aircraft minutes stated).
 
-    The flights of one aircraft are compared two days at a time, so a tail
-    number that very many rows have is spread over many tasks.
+    The flights of one aircraft are compared a week at a time, so a tail number
+    that very many rows have is spread over many tasks. A week's flights are joined
+    by those of the day before it, which only serve as previous flights.
     """
     time = F.col("scheduled_airport")
     minute = F.unix_date(DATE).cast("long") * DAY_MINUTES + F.floor(time / 100) * 60 + time % 100
     real = (F.col("tail_number") != "") & time.between(0, 2400) & (time % 100 < 60)
     details = ["airline", "origin_airport", "destination_airport", "departure_delay", "arrival_delay", "late_aircraft_delay"]
-    flights = (
-        clean.where(flown() & real)
-        .groupBy("tail_number", minute.alias("minute"))
-        .agg(F.count("*").alias("flights"), F.first(F.struct(*details)).alias("flight"))
-        .where("flights = 1")
-    )
-    day = F.floor(F.col("minute") / DAY_MINUTES)
-    both = flights.select("tail_number", "minute", "flight", day.alias("own"), F.explode(F.array(day, day + 1)).alias("day"))
-    earlier = F.lag(F.struct("minute", "flight")).over(Window.partitionBy("tail_number", "day").orderBy("minute"))
-    links = both.withColumn("before", earlier).where((F.col("day") == F.col("own")) & (F.col("minute") - F.col("before.minute") <= DAY_MINUTES))
+    flights = clean.where(flown() & real).select("tail_number", minute.alias("minute"), F.struct(*details).alias("flight"))
+    own, next_day = (F.floor((F.col("minute") + m) / (7 * DAY_MINUTES)) for m in (0, DAY_MINUTES))
+    weeks = flights.select("*", own.alias("own"), F.explode(F.array_distinct(F.array(own, next_day))).alias("week"))
+    in_turn = Window.partitionBy("tail_number", "week").orderBy("minute")
+    shared = [F.coalesce(near("minute").over(in_turn) == F.col("minute"), F.lit(False)) for near in (F.lag, F.lead)]
+    alone = weeks.withColumn("shared", shared[0] | shared[1]).where("NOT shared")
+    earlier = F.lag(F.struct("minute", "flight")).over(in_turn)
+    links = alone.withColumn("before", earlier).where((F.col("week") == F.col("own")) & (F.col("minute") - F.col("before.minute") <= DAY_MINUTES))
     whole = F.col("before.flight.destination_airport") == F.col("flight.origin_airport")
     arrival, departure = F.col("before.flight.arrival_delay"), F.col("flight.departure_delay")
     inherited = F.when(whole & (arrival > 0) & (departure > 0), F.least(arrival, departure)).otherwise(0)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from ontime.functions.packed_rows import PACKED, pack_flight, unpack_flights
 from ontime.schemas import FLIGHTS_SCHEMA
 from tests.fixtures import flight_row
@@ -55,6 +57,25 @@ def test_keys_differ_where_rows_do(spark):
     assert [keys.distinct().count(), keys.select("key_1").distinct().count()] == [len(rows)] * 2
 
 
+def test_distinct_rows_with_few_columns_are_told_apart_by_all(spark):
+    from ontime.plans.prepare import distinct_flights
+
+    rows = [flight_row(airline="AA", tail_number=t, weather_delay=w) for t in (None, "", "N1") for w in (None, 0, 0)]
+    found = distinct_flights(spark.createDataFrame(rows, FLIGHTS_SCHEMA), ["airline", "tail_number"])
+    assert Counter(map(tuple, found.collect())) == {("AA", None): 2, ("AA", ""): 2, ("AA", "N1"): 2}
+
+
+@pytest.mark.parametrize("name", ["inherited_delays"])
+def test_reports_shuffle_only_the_columns_they_need(spark, scratch, name):
+    from ontime.catalog import batch
+
+    days = [flight_row(year=2023, month=1, day=d, origin_airport="A", destination_airport="B") for d in (1, 9)]
+    spark.createDataFrame(days, FLIGHTS_SCHEMA).write.parquet(f"{scratch}/flights.parquet")
+    plan = getattr(batch, name)(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(" in line]
+    assert "key_1" in shuffles[-1] and not any("texts" in line or "numbers" in line for line in shuffles)
+
+
 def test_a_stream_knows_counted_flights_by_two_numbers(spark):
     from ontime.streaming.flights import first_sightings
 

@@ -73,6 +73,17 @@ def test_ranking_changes_between_two_snapshots(spark, tmp_path):
     }
 
 
+def test_delays_are_inherited_over_the_end_of_a_week(spark):
+    # 4 January 2023 ends a week of the comparison, as do the days before and after in turn here.
+    rows = []
+    for d in range(1, 29):
+        rows.append(leg(d, 2300, "B", "A", late=3, arrived=8, tail="N1"))
+        rows += [leg(d, 2300, "B", "A", tail="N2", flight_number=n) for n in "12"]  # the same time twice: left out
+    found = inherited_delays(flights(spark, *rows, *[leg(d, 2259, "A", "B", late=5, arrived=6) for d in range(1, 29)]))
+    # 28 links within a day inherit 5 or less of 6 minutes; 27 over midnight 5 of 8.
+    assert [tuple(r) for r in found.collect()] == [("AA", 55, 0, 28 * 3 + 27 * 5, 0)]
+
+
 def test_only_flights_with_different_rows_are_compared_in_full(spark):
     from ontime.plans.checks import conflicting_flight_records, possible_conflicts
     from ontime.plans.prepare import with_flight_date
