@@ -65,7 +65,7 @@ def test_distinct_rows_with_few_columns_are_told_apart_by_all(spark):
     assert Counter(map(tuple, found.collect())) == {("AA", None): 2, ("AA", ""): 2, ("AA", "N1"): 2}
 
 
-@pytest.mark.parametrize("name", ["inherited_delays"])
+@pytest.mark.parametrize("name", ["inherited_delays", "airport_traffic", "delay_totals"])
 def test_reports_shuffle_only_the_columns_they_need(spark, scratch, name):
     from ontime.catalog import batch
 
@@ -76,6 +76,17 @@ def test_reports_shuffle_only_the_columns_they_need(spark, scratch, name):
     assert "key_1" in shuffles[-1] and not any("texts" in line or "numbers" in line for line in shuffles)
 
 
+def test_a_refresh_shuffles_only_what_it_sums(spark, scratch, monkeypatch):
+    from ontime.plans import refresh as plans
+    from tests.fixtures import golden_airlines, golden_airports, golden_flights
+
+    asked = []
+    whole = plans.clean_flights
+    monkeypatch.setattr(plans, "clean_flights", lambda *given: asked.append(whole(*given)) or asked[-1])
+    result = plans.refresh(spark, golden_flights(spark, 16), golden_airlines(spark), golden_airports(spark), f"{scratch}/store")
+    assert "tail_number" not in asked[0].columns and result.clean_flights == 13
+
+
 def test_a_stream_knows_counted_flights_by_two_numbers(spark):
     from ontime.streaming.flights import first_sightings
 
