@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ontime.functions.dates import flight_date
 from ontime.functions.packed_rows import PACKED, pack_flight, unpack_flights
 from ontime.functions.predicates import usable_code
-from ontime.plans.prepare import DATE, month_at_least, month_at_most, with_flight_date
+from ontime.plans.prepare import DATE, distinct_flights, month_at_least, month_at_most, with_flight_date
 from ontime.plans.refresh import RefreshResult, publish
-from ontime.plans.states import increment_summary
+from ontime.plans.states import MEASURED_COLUMNS, increment_summary
 from ontime.schemas import FLIGHT_COLUMN_NAMES, MARK_SCHEMA
 from ontime.sources.store import ADDED_DIR, REPLACED_DIR, Snapshot, SnapshotStore
 
@@ -108,8 +108,8 @@ def replace_days(
     current = _current(store)
     if first > last or last > current.mark:
         raise ValueError(f"{first} to {last} is not a range of days counted until {current.mark}")
-    old = between_days(counted_flights(store, delivered), first, last).distinct()
-    new = between_days(corrected, first, last).distinct().persist()
+    old = distinct_flights(between_days(counted_flights(store, delivered), first, last), MEASURED_COLUMNS)
+    new = distinct_flights(between_days(corrected, first, last)).persist()
     try:
         withdrawn = increment_summary(old)
         return _publish(spark, store, current, new, withdrawn, (first, last), airlines, airports, n, order)
