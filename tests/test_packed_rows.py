@@ -65,7 +65,7 @@ def test_distinct_rows_with_few_columns_are_told_apart_by_all(spark):
     assert Counter(map(tuple, found.collect())) == {("AA", None): 2, ("AA", ""): 2, ("AA", "N1"): 2}
 
 
-@pytest.mark.parametrize("name", ["inherited_delays", "airport_traffic", "delay_totals"])
+@pytest.mark.parametrize("name", ["punctuality_flags", "inherited_delays", "airport_traffic", "delay_totals"])
 def test_reports_shuffle_only_the_columns_they_need(spark, scratch, name):
     from ontime.catalog import batch
 
